@@ -105,3 +105,9 @@ def weight_grams(col: Column | str) -> Column:
     unit = F.regexp_extract(t, r"^([0-9]+([.][0-9]+)?) *(g|kg)?$", 3)
     value = F.when(num != "", num.try_cast("double"))
     return F.when(unit == "kg", value * 1000).otherwise(value)
+
+
+def decimal_amount(col: Column | str) -> Column:
+    """decimal(18,2) from trimmed text that is a decimal number; null stays null."""
+    t = F.trim(_c(col))
+    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("decimal(18,2)"))

@@ -108,6 +108,26 @@ class Lakehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {self.fmt}.`{path}`")
         return self.spark.table(name)
 
+    def publish_split(self, df: DataFrame, layer: str, split_col: str,
+                      tables: dict[str, tuple[str, list[str]]]) -> dict[str, DataFrame]:
+        """Write ``df`` once, partitioned by ``split_col``, and publish one table per value.
+
+        ``tables`` maps a table name to (split value, its columns). All tables
+        share one version folder written by one job, so they change together
+        and the input is scanned once.
+        """
+        self.ensure_layer(layer)
+        path = self.new_version_path(layer, "_".join(sorted(tables)))
+        df.write.mode("errorifexists").format(self.fmt).partitionBy(split_col).save(path)
+        out = {}
+        for table, (value, cols) in tables.items():
+            name = self.name(layer, table)
+            select = ", ".join(f"`{c}`" for c in cols)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {select} FROM "
+                           f"{self.fmt}.`{path}` WHERE `{split_col}` = '{value}'")
+            out[table] = self.spark.table(name)
+        return out
+
     def location(self, layer: str, table: str) -> str | None:
         """Storage folder the table name points at (None if it is not a published view)."""
         if not self.exists(layer, table):
