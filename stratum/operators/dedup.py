@@ -15,17 +15,18 @@ from pyspark.sql import functions as F
 
 
 def pick_max(df: DataFrame, keys: Sequence[str | Column], ordering: Sequence[Column],
-             value_cols: Sequence[str] | None = None) -> DataFrame:
+             value_cols: Sequence[str] | None = None, tiebreak: bool = True) -> DataFrame:
     """One row per key: the row with the greatest ``ordering`` tuple.
 
-    Structs compare field by field with nulls lowest. The value columns are
-    appended to the ordering so that ties resolve the same way on every run.
+    Structs compare field by field with nulls lowest. With ``tiebreak`` the
+    value columns are appended to the ordering so that rows tied on it resolve
+    the same way on every run; leave it off when tied rows are known copies.
     """
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     key_names = [k if isinstance(k, str) else f"_k{i}" for i, k in enumerate(keys)]
     values = [c for c in (value_cols or df.columns) if c not in key_names]
     row = F.struct(*[F.col(f"`{c}`") for c in values])
-    order = F.struct(*ordering, *[F.col(f"`{c}`") for c in values])
+    order = F.struct(*ordering, *([F.col(f"`{c}`") for c in values] if tiebreak else []))
     picked = (df.groupBy(*[c.alias(n) for c, n in zip(key_cols, key_names)])
               .agg(F.max_by(row, order).alias("_row")))
     return picked.select(*key_names, *[F.col("_row")[c].alias(c) for c in values])

@@ -157,10 +157,13 @@ REJECT_COLUMNS = ["order_id", "item_seq", "reason", "raw_quantity", "raw_unit_pr
 
 
 def current_versions(raw_items: DataFrame) -> DataFrame:
-    """Latest version of every order line (latest landed_at, then greatest src_file)."""
+    """Latest version of every order line (latest landed_at, then greatest src_file).
+
+    Rows of one key in one file are copies, so (landed_at, src_file) decides.
+    """
     return pick_max(raw_items, ["order_id", "item_seq"], [F.col("landed_at"), F.col("src_file")],
                     value_cols=[c for c in ORDER_ATTRS if c not in ("order_id", "item_seq")]
-                    + ["src_file", "landed_at"])
+                    + ["src_file", "landed_at"], tiebreak=False)
 
 
 def parse_lines(rows: DataFrame) -> DataFrame:

@@ -249,7 +249,7 @@ class OrderLineMerge:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        cur = pick_max(batch, KEY, [F.col("landed_at"), F.col("src_file")])
+        cur = pick_max(batch, KEY, [F.col("landed_at"), F.col("src_file")], tiebreak=False)
         new = parse_lines(cur).withColumn("order_bucket", order_bucket(F.col("order_id"), self.bucket_size))
         new = materialize(new)
         buckets = values_of(new, "order_bucket")
@@ -258,7 +258,8 @@ class OrderLineMerge:
         if stored is not None:
             old = stored.where(F.col("order_bucket").isin(buckets))
             old_touched = materialize(old.join(new.select(*KEY), KEY, "left_semi"))
-            merged = pick_max(old.unionByName(new), KEY, [F.col("landed_at"), F.col("_source_file")])
+            merged = pick_max(old.unionByName(new), KEY, [F.col("landed_at"), F.col("_source_file")],
+                              tiebreak=False)
         else:
             merged = new
         merged = materialize(merged)
