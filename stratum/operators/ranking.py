@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
+from stratum.session import stable
+
 BIN_RESOLUTION = 10_000  # bins per unit of ln(1 + |x|): about 0.01% relative width
 
 
@@ -44,7 +46,8 @@ def value_ranks(df: DataFrame, group_cols: Sequence[str], value_col: str) -> Dat
     g = list(group_cols)
     counts = (df.where(F.col(value_col).isNotNull())
               .groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("cnt")))
-    counts = counts.withColumn("_bin", log_bin(_numeric(counts, value_col)))
+    # Read twice below; computed once.
+    counts = stable(counts.withColumn("_bin", log_bin(_numeric(counts, value_col))))
     bins = counts.groupBy(*g, "_bin").agg(F.sum("cnt").alias("_bin_cnt"))
     by_bin = Window.partitionBy(*g).orderBy("_bin")
     bins = bins.select(
@@ -65,10 +68,11 @@ def value_ranks(df: DataFrame, group_cols: Sequence[str], value_col: str) -> Dat
 def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                       percents: Sequence[float], names: Sequence[str]) -> DataFrame:
     """Nearest-rank percentiles per group: with n values sorted ascending, the p-th
-    percentile is the value at position ceil(p * n / 100). Also returns ``n``."""
+    percentile is the value at position ceil(p * n / 100). Also returns ``n`` and
+    ``max_value``."""
     g = list(group_cols)
     ranks = value_ranks(df, g, value_col)
-    aggs = [F.first("n_group").alias("n")]
+    aggs = [F.first("n_group").alias("n"), F.max(value_col).alias("max_value")]
     for p, name in zip(percents, names):
         k = F.ceil(F.lit(p) * F.col("n_group") / 100)
         hit = (F.col("n_below") < k) & (k <= F.col("n_below") + F.col("cnt"))

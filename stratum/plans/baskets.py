@@ -10,11 +10,13 @@ from stratum.functions.text import clean_id, is_missing
 from stratum.operators.graph import connected_components
 from stratum.operators.itemsets import frequent_itemsets, item_counts
 from stratum.plans import silver as S
+from stratum.session import stable
 from stratum.sources.readers import read_raw
 
 
 def pair_affinity(lines: DataFrame, min_orders: int = 3) -> DataFrame:
     """Product pairs bought together in at least ``min_orders`` orders."""
+    lines = stable(lines.select("order_id", "product_id").distinct())
     n = lines.agg(F.count_distinct("order_id")).scalar()
     pairs = frequent_itemsets(lines, min_orders, basket="order_id", item="product_id", max_size=2)
     singles = item_counts(lines, basket="order_id", item="product_id")
@@ -35,6 +37,7 @@ def product_pair_affinity(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def itemsets(lines: DataFrame, min_orders: int = 20) -> DataFrame:
+    lines = stable(lines.select("order_id", "product_id").distinct())
     n = lines.agg(F.count_distinct("order_id")).scalar()
     sets = frequent_itemsets(lines, min_orders, basket="order_id", item="product_id")
     return sets.select(F.array_join("items", ",").alias("itemset"), "size", "orders",

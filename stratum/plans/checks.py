@@ -17,6 +17,7 @@ from stratum.operators.quality import (missing_counts, orphans, repeated_keys, r
                                        rule_summary)
 from stratum.plans import silver as S
 from stratum.sources.feeds import FEEDS
+from stratum.session import stable
 from stratum.sources.readers import read_raw
 
 # Raw table, key expression and feed columns (lineage columns excluded) per feed.
@@ -88,12 +89,13 @@ def dq_scorecard(spark: SparkSession, raw_root: str) -> DataFrame:
 # ------------------------------------------------------------------ links ---
 def check_references(spark: SparkSession, raw_root: str) -> DataFrame:
     """Foreign-key values of the clean tables that have no parent row."""
-    category = S.silver_category_df(spark, raw_root)
-    brands = S.clean_brands(read_raw(spark, raw_root, "raw_brands"), category)
-    products = S.clean_products(read_raw(spark, raw_root, "raw_products"), category)
+    category = stable(S.silver_category_df(spark, raw_root))
+    brands = stable(S.clean_brands(read_raw(spark, raw_root, "raw_brands"), category))
+    products = stable(S.clean_products(read_raw(spark, raw_root, "raw_products"), category)
+                      .select("product_id", "brand_code", "category_code"))
     customers = S.silver_customers_df(spark, raw_root)
     dates = S.silver_date_df(spark, raw_root)
-    lines = S.silver_lines_df(spark, raw_root)
+    lines = stable(S.silver_lines_df(spark, raw_root).select("customer_id", "product_id", "order_date"))
     col = F.col
     parts = [
         orphans(products, col("brand_code"), brands, col("brand_code"), "products.brand_code->brands"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stratum.operators.ranking import value_ranks
 from stratum.plans import gold as G
 from stratum.plans import silver as S
+from stratum.session import stable
 from stratum.sources.readers import read_raw
 
 
@@ -23,10 +24,10 @@ def rfm(fact: DataFrame) -> DataFrame:
     worse; score = 1 + floor(5 * (rank - 1) / n). Ranks come from exact prefix
     counts (``value_ranks``), so no task sorts a whole currency.
     """
-    as_of = fact.agg(F.max("order_date")).scalar()
-    base = fact.groupBy("customer_id", "currency").agg(
+    base = stable(fact.groupBy("customer_id", "currency").agg(
         F.max("order_date").alias("last_order_date"), F.count_distinct("order_id").alias("frequency"),
-        F.sum("total_amount").alias("monetary"))
+        F.sum("total_amount").alias("monetary")))
+    as_of = base.agg(F.max("last_order_date")).scalar()
     base = base.withColumn("recency_days", F.datediff(as_of, F.col("last_order_date")))
     out = base
     for measure, score in (("last_order_date", "r_score"), ("frequency", "f_score"), ("monetary", "m_score")):
@@ -49,6 +50,7 @@ def cohort_retention(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """Of customers whose first order fell in a month, how many buy in each later month."""
     active = (lines.join(F.broadcast(calendar.select(F.col("date").alias("order_date"))), "order_date", "left_semi")
               .select("customer_id", F.trunc("order_date", "month").alias("m")).distinct())
+    active = stable(active)
     cohort = active.groupBy("customer_id").agg(F.min("m").alias("cohort_month"))
     last_month = active.agg(F.max("m")).scalar()
     activity = (active.join(cohort, "customer_id")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stratum.plans import gold as G
 from stratum.plans import silver as S
-from stratum.session import checkpoint_dir
+from stratum.session import checkpoint_dir, stable
 
 log = logging.getLogger(__name__)
 
@@ -31,11 +31,12 @@ def customer_features(fact: DataFrame) -> DataFrame:
     log spend within that currency (money is never converted), then averaged
     over the customer's currencies.
     """
+    fact = stable(fact.select("customer_id", "currency", "order_id", "order_date", "quantity", "total_amount"))
     as_of = fact.agg(F.max("order_date")).scalar()
     per_cur = fact.groupBy("customer_id", "currency").agg(F.sum("total_amount").alias("spend"))
     per_cur = per_cur.withColumn("ls", F.log1p(F.greatest(F.col("spend").cast("double"), F.lit(0.0))))
     stats = per_cur.groupBy("currency").agg(F.avg("ls").alias("mu"), F.stddev_pop("ls").alias("sd"))
-    per_cur = per_cur.join(F.broadcast(stats), "currency").withColumn(
+    per_cur = per_cur.join(stats, "currency").withColumn(
         "z", F.when(F.col("sd") > 0, (F.col("ls") - F.col("mu")) / F.col("sd")).otherwise(F.lit(0.0)))
     spend = per_cur.groupBy("customer_id").agg(F.avg("z").alias("spend_score"))
     orders = fact.groupBy("customer_id", "order_id").agg(F.count(F.lit(1)).alias("l"), F.sum("quantity").alias("u"))
@@ -109,6 +110,7 @@ def propensity(lines: DataFrame, horizon_days: int = 90) -> tuple[DataFrame, flo
     is also known (area under ROC returned), and then scores everyone as of
     the latest order date.
     """
+    lines = stable(lines.select("customer_id", "order_id", "order_date"))
     end = lines.agg(F.max("order_date")).first()[0]
     from datetime import timedelta
 
@@ -135,7 +137,8 @@ SERIES = ["category_code", "currency"]
 
 
 def daily_units(fact: DataFrame) -> DataFrame:
-    return fact.groupBy(*SERIES, "order_date").agg(F.sum("quantity").alias("units"))
+    """Units per series and day (small; computed once and reused)."""
+    return stable(fact.groupBy(*SERIES, "order_date").agg(F.sum("quantity").alias("units")))
 
 
 def _series_days(series: DataFrame, first, last) -> DataFrame:

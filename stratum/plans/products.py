@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stratum.operators.ranking import exact_percentiles
 from stratum.plans import gold as G
 from stratum.plans import silver as S
+from stratum.session import stable
 
 
 def price_history(lines: DataFrame) -> DataFrame:
@@ -26,6 +27,7 @@ def product_price_history(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def outliers(lines: DataFrame) -> DataFrame:
     """Lines priced below half or above twice the lower median of their product and currency."""
+    lines = stable(lines.select("order_id", "item_seq", "product_id", "currency", "unit_price"))
     med = exact_percentiles(lines, ["product_id", "currency"], "unit_price", [50], ["median_price"])
     j = lines.join(med.select("product_id", "currency", "median_price"), ["product_id", "currency"])
     p, m = F.col("unit_price"), F.col("median_price")
@@ -66,6 +68,7 @@ def products_never_sold(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def hot_keys(lines: DataFrame, k: int = 10) -> DataFrame:
     """The k customers and k products with the most lines, and their share of all lines."""
+    lines = stable(lines.select("customer_id", "product_id"))
     total = lines.agg(F.count(F.lit(1))).scalar()
     parts = []
     for key_type, col in (("customer", "customer_id"), ("product", "product_id")):
@@ -92,6 +95,7 @@ def heavy_hitters(lines: DataFrame, support: float = 0.005, report_share: float
     1/support items. Pass 2 counts only the candidates (a broadcast of that
     bounded set) and reports those at or above ``report_share``.
     """
+    lines = stable(lines.select("product_id"))
     cand = lines.stat.freqItems(["product_id"], support)
     cand = cand.select(F.explode("product_id_freqItems").alias("product_id")).where(F.col("product_id").isNotNull())
     total = lines.agg(F.count(F.lit(1))).scalar()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stratum.operators.ranking import exact_percentiles, top_k
 from stratum.plans import gold as G
 from stratum.plans import silver as S
+from stratum.session import stable
 
 MONEY = ("gross_amount", "discount_amount", "tax_amount", "total_amount")
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
@@ -52,7 +53,7 @@ def monthly_by_category(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
                        "category_code", "currency").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("units"),
         F.sum("total_amount").alias("total_amount"), F.count_distinct("customer_id").alias("customers"))
-    return (agg.join(F.broadcast(category_names(dim_product)), "category_code", "left")
+    return (agg.join(category_names(dim_product), "category_code", "left")
             .select("order_year", "order_month", "category_code", "currency", "category_name",
                     "lines", "units", "total_amount", "customers"))
 
@@ -69,7 +70,7 @@ def _with_period_keys(fact: DataFrame) -> DataFrame:
 
 def year_over_year(fact: DataFrame) -> DataFrame:
     keys = ["category_code", "currency", "order_year", "order_month"]
-    cur = _with_period_keys(fact).groupBy(*keys).agg(F.sum("total_amount").alias("total_amount"))
+    cur = stable(_with_period_keys(fact).groupBy(*keys).agg(F.sum("total_amount").alias("total_amount")))
     prior = cur.select(F.col("category_code").alias("_c"), F.col("currency").alias("_cur"),
                        (F.col("order_year") + 1).alias("_y"), F.col("order_month").alias("_m"),
                        F.col("total_amount").alias("_prior"))
@@ -87,12 +88,13 @@ def year_over_year_sales(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def week_over_week(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Revenue per ISO week against the preceding ISO week (lines without a calendar row left out)."""
+    # The calendar is a fixed-size reference feed, so it is broadcast.
     dates = F.broadcast(dim_date.select("date_key", "iso_year", "week_of_year", "date"))
     j = fact.join(dates, "date_key")
     # The Monday that starts the ISO week identifies the week; the previous week starts 7 days earlier.
     j = j.withColumn("_monday", F.date_sub(F.col("date"), F.weekday("date")))
     keys = ["category_code", "currency", "iso_year", "week_of_year"]
-    cur = j.groupBy(*keys, "_monday").agg(F.sum("total_amount").alias("total_amount"))
+    cur = stable(j.groupBy(*keys, "_monday").agg(F.sum("total_amount").alias("total_amount")))
     prev = cur.select(F.col("category_code").alias("_c"), F.col("currency").alias("_cur"),
                       F.date_add(F.col("_monday"), 7).alias("_next"), F.col("total_amount").alias("_prev"))
     out = cur.join(prev, F.col("category_code").eqNullSafe(F.col("_c")) & (F.col("currency") == F.col("_cur"))
@@ -110,11 +112,13 @@ def category_growth_wow(spark: SparkSession, raw_root: str) -> DataFrame:
 # --------------------------------------------------------------- calendars ---
 def weekday_pattern(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     dates = dim_date.select("date_key", "day_name")
-    sales = (fact.join(F.broadcast(dates), "date_key")
+    # Order-level totals per day, computed once and used for the sales and the currencies.
+    pre = stable(fact.groupBy("date_key", "currency", "order_id").agg(F.sum("total_amount").alias("t")))
+    sales = (pre.join(F.broadcast(dates), "date_key")
              .groupBy("day_name", "currency")
-             .agg(F.count_distinct("order_id").alias("orders"), F.sum("total_amount").alias("total_amount")))
+             .agg(F.count_distinct("order_id").alias("orders"), F.sum("t").alias("total_amount")))
     days = dim_date.groupBy("day_name").agg(F.count(F.lit(1)).alias("calendar_days"))
-    grid = (fact.select("currency").distinct()
+    grid = (pre.select("currency").distinct()
             .select("currency", F.explode(F.array(*[F.lit(d) for d in WEEKDAYS])).alias("day_name")))
     out = (grid.join(F.broadcast(days), "day_name", "left")
            .join(sales, ["day_name", "currency"], "left"))
@@ -132,10 +136,10 @@ def weekday_sales_pattern(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def moving_average_7d(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per currency and calendar day: day revenue, 7-day total and mean (missing days are 0)."""
-    daily = fact.groupBy("currency", F.col("order_date").alias("date")).agg(
-        F.sum("total_amount").alias("day_total"))
+    daily = stable(fact.groupBy("currency", F.col("order_date").alias("date")).agg(
+        F.sum("total_amount").alias("day_total")))
     # One row holding the currencies and the calendar's span; exploded into the day grid.
-    span = (fact.select("currency", F.lit(None).cast("date").alias("date"))
+    span = (daily.select("currency", F.lit(None).cast("date").alias("date"))
             .unionByName(calendar.select(F.lit(None).cast("string").alias("currency"), "date"))
             .agg(F.collect_set("currency").alias("cur"), F.min("date").alias("lo"), F.max("date").alias("hi")))
     grid = (span.select(F.explode("cur").alias("currency"), "lo", "hi")
@@ -253,10 +257,11 @@ def average_order_value_by_channel(spark: SparkSession, raw_root: str) -> DataFr
 
 
 def channel_mix(lines: DataFrame) -> DataFrame:
-    lines = lines.withColumn("month", F.trunc("order_date", "month"))
-    per = lines.groupBy("month", "channel").agg(F.count_distinct("order_id").alias("orders"),
-                                                F.count(F.lit(1)).alias("lines"))
-    month = lines.groupBy("month").agg(F.count_distinct("order_id").alias("_month_orders"))
+    pre = stable(lines.groupBy(F.trunc("order_date", "month").alias("month"), "channel", "order_id")
+                 .agg(F.count(F.lit(1)).alias("n")))
+    per = pre.groupBy("month", "channel").agg(F.count(F.lit(1)).alias("orders"),
+                                              F.sum("n").cast("bigint").alias("lines"))
+    month = pre.groupBy("month").agg(F.count_distinct("order_id").alias("_month_orders"))
     return (per.join(month, "month")
             .select("month", "channel", "orders", "lines", _ratio("orders", "_month_orders").alias("order_share")))
 
@@ -282,12 +287,12 @@ def top_products_per_category(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def top_customers(fact: DataFrame, k: int = 100) -> DataFrame:
-    per = fact.groupBy("currency", "customer_id").agg(
-        F.sum("total_amount").alias("total_amount"), F.count_distinct("order_id").alias("orders"))
+    per = stable(fact.groupBy("currency", "customer_id").agg(
+        F.sum("total_amount").alias("total_amount"), F.count_distinct("order_id").alias("orders")))
     totals = per.groupBy("currency").agg(F.sum("total_amount").alias("_cur_total"))
     ranked = top_k(per, ["currency"], [F.col("total_amount").desc(), F.col("customer_id").asc()], k,
                    salt_col="customer_id")
-    return (ranked.join(F.broadcast(totals), "currency")
+    return (ranked.join(totals, "currency")
             .select("currency", "rank", "customer_id", "total_amount", "orders",
                     _ratio("total_amount", "_cur_total").alias("share")))
 
@@ -303,11 +308,8 @@ def order_values(fact: DataFrame) -> DataFrame:
 
 
 def order_value_percentiles_of(fact: DataFrame) -> DataFrame:
-    vals = order_values(fact)
-    pct = exact_percentiles(vals, ["currency"], "order_value", [50, 90, 99], ["p50", "p90", "p99"])
-    mx = vals.groupBy("currency").agg(F.max("order_value").alias("max_value"))
-    return (pct.join(mx, "currency")
-            .select("currency", F.col("n").cast("bigint").alias("orders"), "p50", "p90", "p99", "max_value"))
+    pct = exact_percentiles(order_values(fact), ["currency"], "order_value", [50, 90, 99], ["p50", "p90", "p99"])
+    return pct.select("currency", F.col("n").cast("bigint").alias("orders"), "p50", "p90", "p99", "max_value")
 
 
 def order_value_percentiles(spark: SparkSession, raw_root: str) -> DataFrame:

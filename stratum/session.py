@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution re-plans joins and
 # shuffle partition counts at run time and splits skewed join partitions.
@@ -27,10 +27,11 @@ def build_session(master: str | None = None, app_name: str = "stratum",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared checkpoint folder: ``spark.checkpoint.dir`` as the cluster names it.
 
-    Iterative jobs cut their lineage there. The folder must be on storage all
-    executors share; it is never invented here.
+    Jobs cut their lineage there. When the setting is absent, a folder under the
+    session's warehouse (``spark.sql.warehouse.dir``, storage every executor
+    reaches) is used instead.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -38,7 +39,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/_checkpoints/{sc.applicationId}"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def stable(df: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage in the checkpoint folder.
+
+    Used for intermediate results that a job reads more than once, so the
+    chain that produced them (raw scan, deduplication, joins) is not repeated,
+    and a lost executor recomputes only from the checkpoint.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

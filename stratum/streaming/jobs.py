@@ -9,7 +9,7 @@ the same as taking one file per step.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -119,6 +119,7 @@ def _window_step(ok: DataFrame, watermark_max, prev_keys: DataFrame | None, dela
     files = files.select("src_file", "landed_at", "_fmax",
                          F.greatest(start, F.max("_fmax").over(before)).alias("_prev_max"),
                          F.greatest(start, F.max("_fmax").over(upto)).alias("_max_upto"))
+    # One row per file of the trigger, bounded by the files a trigger may take.
     j = cand.join(F.broadcast(files.select("src_file", "_prev_max")), "src_file")
     late_flag = F.col("_prev_max").isNotNull() & (
         F.col("order_ts") < F.col("_prev_max") - F.expr(f"INTERVAL {delay_hours} HOURS"))
@@ -145,6 +146,9 @@ def hourly_windows_stream(spark: SparkSession, run: StreamRun, delay_hours: int
     accepted event time after each batch) and ``emitted`` (windows closed by
     the watermark in each batch).
     """
+    if not run.max_files_per_trigger:
+        # Per-file watermarks are computed over the files of a trigger; keep that set bounded.
+        run = replace(run, max_files_per_trigger=1000)
     acc_path, late_path = f"{run.state}/accepted", f"{run.state}/late"
     mark_path, emit_path = f"{run.state}/marks", f"{run.state}/emitted"
 
@@ -304,13 +308,13 @@ class OrderLineMerge:
 
         fact = read_if_exists(spark, self.fact_path)
         live = fact.where(F.col("order_month").isin(months) & F.col("_live"))
-        fresh = daily_sales(live.join(F.broadcast(groups), ["order_date", "currency"], "left_semi")).withColumns(
+        fresh = daily_sales(live.join(groups, ["order_date", "currency"], "left_semi")).withColumns(
             {"order_month": (F.year("order_date") * 100 + F.month("order_date")).cast("int"), "_live": F.lit(True)})
         stored = read_if_exists(spark, self.daily_path)
         parts = fresh
         if stored is not None:
             untouched = (stored.where(F.col("order_month").isin(months) & F.col("_live"))
-                         .join(F.broadcast(groups), ["order_date", "currency"], "left_anti"))
+                         .join(groups, ["order_date", "currency"], "left_anti"))
             parts = untouched.unionByName(fresh)
         parts = parts.unionByName(placeholders(spark, fresh, "order_month", months))
         rewrite_partitions(materialize(parts), self.daily_path, "order_month")
