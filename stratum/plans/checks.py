@@ -288,3 +288,20 @@ def resent_and_corrected_lines(spark: SparkSession, raw_root: str) -> DataFrame:
     return agg.select("order_id", "item_seq", "files", "versions",
                       F.when(F.col("versions") == 1, "resend").otherwise("correction").alias("kind"),
                       "first_landed_at", "last_landed_at")
+
+
+def malformed_csv_rows(spark: SparkSession, path: str, spec) -> DataFrame:
+    """Raw text and file of CSV rows that a permissive typed read would damage.
+
+    A row is reported when a field does not fit its declared type or the row
+    has the wrong number of fields. All columns are materialised before the
+    filter, because the parser only checks the columns a query reads.
+    """
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    schema = StructType(spec.schema.fields + [StructField("_corrupt_record", StringType(), True)])
+    df = (spark.read.schema(schema).option("header", "true").option("mode", "PERMISSIVE")
+          .option("columnNameOfCorruptRecord", "_corrupt_record").csv(path)
+          .select("*", F.col("_metadata.file_path").alias("source_file")))
+    return stable(df).where(F.col("_corrupt_record").isNotNull()).select(
+        F.lit(spec.name).alias("feed"), "source_file", F.col("_corrupt_record").alias("raw_text"))

@@ -68,3 +68,13 @@ def test_order_line_types(spark, tmp_path):
     write(tmp_path, "o.csv", header + "\n2024-01-01,2024-01-01 10:00:00,CU1,7,1,PR1, 3,USD,$3,10%,1.5,web,\n")
     r = read_csv_feed(spark, f"{tmp_path}/*.csv", ORDER_ITEMS).first()
     assert (r.order_id, r.item_seq, r.quantity, r.unit_price, r.tax_amount) == (7, 1, None, None, 1.5)
+
+
+def test_malformed_csv_rows_reported_with_their_file(spark, tmp_path):
+    from stratum.plans.checks import malformed_csv_rows
+
+    write(tmp_path, "d.csv", "date,year,day_name,quarter,week_of_year\n01-01-2024,2024,Monday,1,-1\n"
+                             "02-01-2024,2024,Tuesday,Two,-1\n03-01-2024,2024\n")
+    rows = malformed_csv_rows(spark, f"{tmp_path}/*.csv", DATE).collect()
+    assert sorted(r.raw_text for r in rows) == ["02-01-2024,2024,Tuesday,Two,-1", "03-01-2024,2024"]
+    assert all(r.source_file.endswith("d.csv") for r in rows)
