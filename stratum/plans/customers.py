@@ -180,22 +180,54 @@ def customer_history(raw_customers: DataFrame) -> DataFrame:
     the previous file's (null equals null). A customer's files are bounded by
     the number of extracts, so the per-customer window stays small.
     """
-    per_file = S.current_customer_per_file(raw_customers).withColumn(
-        "file_date", F.try_to_date(F.regexp_extract("src_file", r"customers_([0-9]{4}-[0-9]{2})", 1), "yyyy-MM"))
-    attrs = ["phone", "country_code", "country", "state"]
+    return _versions(_per_file(raw_customers))
+
+
+HISTORY_ATTRS = ["phone", "country_code", "country", "state"]
+
+
+def _versions(rows: DataFrame) -> DataFrame:
+    """Version rows from per-file rows (customer_id, file_date, src_file, attributes)."""
     w = Window.partitionBy("customer_id").orderBy("file_date", "src_file")
-    prev = F.lag(F.struct(*attrs)).over(w)
-    changed = prev.isNull() | ~F.struct(*attrs).eqNullSafe(prev)
-    starts = per_file.withColumn("_new", changed).where("_new")
-    w2 = Window.partitionBy("customer_id").orderBy("file_date", "src_file")
-    versions = starts.withColumn("valid_to", F.lead("file_date").over(w2))
-    return versions.select("customer_id", F.col("file_date").alias("valid_from"), *attrs, "valid_to",
+    prev = F.lag(F.struct(*HISTORY_ATTRS)).over(w)
+    starts = rows.withColumn("_new", prev.isNull() | ~F.struct(*HISTORY_ATTRS).eqNullSafe(prev)).where("_new")
+    versions = starts.withColumn("valid_to", F.lead("file_date").over(w))
+    return versions.select("customer_id", F.col("file_date").alias("valid_from"), *HISTORY_ATTRS, "valid_to",
                            F.col("valid_to").isNull().alias("is_current"))
 
 
+def _per_file(raw_customers: DataFrame) -> DataFrame:
+    return S.current_customer_per_file(raw_customers).withColumn(
+        "file_date", F.try_to_date(F.regexp_extract("src_file", r"customers_([0-9]{4}-[0-9]{2})", 1), "yyyy-MM"))
+
+
+def merge_customer_history(history: DataFrame, new_extracts: DataFrame) -> DataFrame:
+    """Merge newly arrived extract rows into an existing history (extracts arrive in
+    file order, each newer than the history).
+
+    Closed versions stay as they are. Each customer's current version is
+    replayed together with the new extracts' rows: an unchanged customer keeps
+    its version, a changed one gets its current version closed at the new
+    file's date and a new current version. Only customers present in the new
+    extracts are touched.
+    """
+    new_rows = _per_file(new_extracts)
+    touched = new_rows.select("customer_id").distinct()
+    cur = history.where("is_current").join(touched, "customer_id", "left_semi").select(
+        "customer_id", F.col("valid_from").alias("file_date"), F.lit("").alias("src_file"), *HISTORY_ATTRS)
+    replayed = _versions(cur.unionByName(new_rows.select("customer_id", "file_date", "src_file", *HISTORY_ATTRS)))
+    untouched = history.join(touched, "customer_id", "left_anti")
+    closed = history.join(touched, "customer_id", "left_semi").where(~F.col("is_current"))
+    return untouched.unionByName(closed).unionByName(replayed)
+
+
 def silver_customers_history(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Versioned customer history from all monthly extracts (table slv_customers_history)."""
+    """Versioned customer history (table slv_customers_history): the earliest
+    extract starts the history and every later extract is merged into it."""
     from stratum.sinks.tables import Lakehouse
 
-    hist = customer_history(read_raw(spark, raw_root, "raw_customers"))
-    return Lakehouse(spark).publish(hist, S.SILVER, "slv_customers_history", merge_schema=False)
+    raw = read_raw(spark, raw_root, "raw_customers")
+    first = raw.agg(F.min("src_file")).scalar()
+    history = stable(customer_history(raw.where(F.col("src_file") == first)))
+    history = merge_customer_history(history, raw.where(F.col("src_file") > first))
+    return Lakehouse(spark).publish(history, S.SILVER, "slv_customers_history", merge_schema=False)

@@ -169,16 +169,18 @@ def refresh_all(spark: SparkSession, raw_root: str, lake: Lakehouse | None = Non
     dc = lake.publish(build_dim_customer(customers), GOLD, "dim_customer", merge_schema=False)
     dd = lake.publish(build_dim_date(dates), GOLD, "dim_date", merge_schema=False)
     fact = lake.publish(build_fact_order_items(lines, dp), GOLD, "fact_order_items", merge_schema=False)
-    flagged = (fact.select("customer_id", "product_id", "date_key")
-               .join(dc.select(F.col("customer_id").alias("_c"), F.lit(1).alias("_hc")),
-                     F.col("customer_id") == F.col("_c"), "left")
-               .join(dp.select(F.col("product_id").alias("_p"), F.lit(1).alias("_hp")),
-                     F.col("product_id") == F.col("_p"), "left")
-               .join(F.broadcast(dd.select(F.col("date_key").alias("_d"), F.lit(1).alias("_hd"))),
-                     F.col("date_key") == F.col("_d"), "left"))
+    # Orphan keys per dimension are found on distinct fact keys (a hot customer or
+    # product is one row there); fact rows are then flagged against those small sets.
+    def orphan_keys(col: str, dim: DataFrame) -> DataFrame:
+        keys = fact.select(col).distinct()
+        return (keys.join(dim.select(col), col, "left_anti")
+                .select(col, F.lit(True).alias(f"_o_{col}")))
+    flagged = fact.select("customer_id", "product_id", "date_key")
+    for col, dim in (("customer_id", dc), ("product_id", dp), ("date_key", dd)):
+        flagged = flagged.join(orphan_keys(col, dim), col, "left")
     fact_row = flagged.agg(F.count(F.lit(1)).alias("row_count"),
-                           F.count_if(F.col("_hc").isNull() | F.col("_hp").isNull()
-                                      | F.col("_hd").isNull()).alias("orphan_rows"))
+                           F.count_if(F.col("_o_customer_id").isNotNull() | F.col("_o_product_id").isNotNull()
+                                      | F.col("_o_date_key").isNotNull()).alias("orphan_rows"))
     out = fact_row.select(F.lit("fact_order_items").alias("table_name"), "row_count", "orphan_rows")
     for name, df in (("dim_product", dp), ("dim_customer", dc), ("dim_date", dd)):
         out = df.agg(F.count(F.lit(1)).alias("row_count")).select(

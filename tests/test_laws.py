@@ -64,3 +64,17 @@ def test_silver_does_not_depend_on_row_order(spark):
     a = sorted(map(tuple, S.clean_order_items(items).collect()))
     b = sorted(map(tuple, S.clean_order_items(items.orderBy(F.rand(3)).repartition(7)).collect()))
     assert a == b
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_history_merged_in_steps_equals_full_history(spark, dataset):
+    from stratum.session import stable
+
+    rc = raw(spark, dataset, "raw_customers")
+    files = sorted(r.src_file for r in rc.select("src_file").distinct().collect())
+    thirds = [files[: len(files) // 3], files[len(files) // 3: 2 * len(files) // 3], files[2 * len(files) // 3:]]
+    hist = stable(customers.customer_history(rc.where(F.col("src_file").isin(thirds[0]))))
+    for part in thirds[1:]:
+        hist = stable(customers.merge_customer_history(hist, rc.where(F.col("src_file").isin(part))))
+    full = customers.customer_history(rc)
+    assert sorted(map(tuple, hist.select(*full.columns).collect())) == sorted(map(tuple, full.collect()))
