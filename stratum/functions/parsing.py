@@ -62,11 +62,18 @@ def day_first_date(col: Column | str) -> Column:
 
 
 def order_timestamp(col: Column | str) -> Column:
-    """Zone-free timestamp from 'yyyy-MM-dd HH:mm:ss', with a space or a 'T'."""
+    """Zone-free timestamp from 'yyyy-MM-dd HH:mm:ss', with a space or a 'T'.
+
+    Built from its parts, so no session time zone (or daylight-saving gap) can
+    shift it; impossible dates and times give null.
+    """
     c = _c(col)
-    text = F.regexp_replace(c, "T", " ")
-    parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))
-    return F.when(c.rlike(ISO_TS_TEXT), parsed.cast("timestamp_ntz"))
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(c, start, length).cast("int")
+    secs = part(18, 2)
+    ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), secs)
+    return F.when(c.rlike(ISO_TS_TEXT) & (secs < 60), ts)
 
 
 def quantity(col: Column | str) -> Column:

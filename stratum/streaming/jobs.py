@@ -102,6 +102,11 @@ def dedup_result(spark: SparkSession, state: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- windows ---
+def _ts(value) -> F.Column:
+    """A zone-free timestamp literal (through its text, so no time zone applies)."""
+    return F.lit(None if value is None else value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _window_step(ok: DataFrame, watermark_max, prev_keys: DataFrame | None, delay_hours: int):
     """Acceptance for checked rows of one or more files in arrival order.
 
@@ -115,7 +120,7 @@ def _window_step(ok: DataFrame, watermark_max, prev_keys: DataFrame | None, dela
     files = cand.groupBy("src_file", "landed_at").agg(F.max("order_ts").alias("_fmax"))
     before = Window.orderBy("landed_at", "src_file").rowsBetween(Window.unboundedPreceding, -1)
     upto = Window.orderBy("landed_at", "src_file").rowsBetween(Window.unboundedPreceding, 0)
-    start = F.lit(watermark_max).cast("timestamp_ntz")
+    start = _ts(watermark_max)
     files = files.select("src_file", "landed_at", "_fmax",
                          F.greatest(start, F.max("_fmax").over(before)).alias("_prev_max"),
                          F.greatest(start, F.max("_fmax").over(upto)).alias("_max_upto"))
@@ -196,10 +201,10 @@ def hourly_windows_stream(spark: SparkSession, run: StreamRun, delay_hours: int
         if new_max is not None:
             delay = F.expr(f"INTERVAL {delay_hours} HOURS")
             hour = F.expr("INTERVAL 1 HOUR")
-            new_wm = F.lit(new_max).cast("timestamp_ntz") - delay
+            new_wm = _ts(new_max) - delay
             closed = F.col("window_start") + hour <= new_wm
             if m_state is not None:
-                closed = closed & (F.col("window_start") + hour > F.lit(m_state).cast("timestamp_ntz") - delay)
+                closed = closed & (F.col("window_start") + hour > _ts(m_state) - delay)
             everything = read_if_exists(spark, acc_path).where(F.col("batch_id") <= batch_id)
             window_totals(everything.where(closed)).write.mode("overwrite").parquet(f"{emit_path}/batch_id={batch_id}")
 

@@ -67,3 +67,15 @@ def test_codes_and_missing(one):
     assert one(clean_id, " cu01 ") == "CU01"
     assert one(is_missing, "  \t") is True
     assert one(is_missing, " x ") is False
+
+
+def test_order_timestamp_ignores_session_time_zone(spark, one):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        # 02:30 does not exist on that day in this zone; the zone-free value keeps it.
+        assert str(one(P.order_timestamp, "2024-03-10 02:30:00")) == "2024-03-10 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert one(P.order_timestamp, "2024-01-01 24:00:00") is None
+    assert one(P.order_timestamp, "2024-01-01 10:00:60") is None
