@@ -127,14 +127,3 @@ class Lakehouse:
                            f"{self.fmt}.`{path}` WHERE `{split_col}` = '{value}'")
             out[table] = self.spark.table(name)
         return out
-
-    def location(self, layer: str, table: str) -> str | None:
-        """Storage folder the table name points at (None if it is not a published view)."""
-        if not self.exists(layer, table):
-            return None
-        text = self.spark.sql(f"SHOW CREATE TABLE {self.name(layer, table)}").first()[0]
-        start = text.find(f"{self.fmt}.`")
-        if start < 0:
-            return None
-        start += len(self.fmt) + 2
-        return text[start:text.index("`", start)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from stratum.plans import bronze, checks, customers, gold, sales, silver
+from stratum.plans import checks, customers, gold, sales, silver
 from stratum.sinks.tables import Lakehouse
 from stratum.sources.feeds import ORDER_ITEMS
 from stratum.sources.readers import read_landed
