@@ -305,3 +305,18 @@ def malformed_csv_rows(spark: SparkSession, path: str, spec) -> DataFrame:
           .select("*", F.col("_metadata.file_path").alias("source_file")))
     return stable(df).where(F.col("_corrupt_record").isNotNull()).select(
         F.lit(spec.name).alias("feed"), "source_file", F.col("_corrupt_record").alias("raw_text"))
+
+
+def landing_file_latency(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Freshness of every landing batch: files, lines and how many hours after the
+    end of the batch day its first and last file arrived."""
+    raw = read_raw(spark, raw_root, "raw_order_items")
+    from stratum.plans.bronze import batch_date
+
+    day_end = F.date_add(batch_date(F.col("src_file")), 1).cast("timestamp_ntz")
+    hours = (F.unix_micros(F.col("landed_at").cast("timestamp")) - F.unix_micros(day_end.cast("timestamp"))) / 3.6e9
+    rows = raw.select(batch_date(F.col("src_file")).alias("batch_date"), "src_file", "landed_at", hours.alias("h"))
+    return rows.groupBy("batch_date").agg(
+        F.count_distinct("src_file").alias("files"), F.count(F.lit(1)).alias("lines"),
+        F.min("landed_at").alias("first_landed_at"), F.max("landed_at").alias("last_landed_at"),
+        F.min("h").alias("first_hours_after_day"), F.max("h").alias("last_hours_after_day"))

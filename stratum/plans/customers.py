@@ -231,3 +231,26 @@ def silver_customers_history(spark: SparkSession, raw_root: str) -> DataFrame:
     history = stable(customer_history(raw.where(F.col("src_file") == first)))
     history = merge_customer_history(history, raw.where(F.col("src_file") > first))
     return Lakehouse(spark).publish(history, S.SILVER, "slv_customers_history", merge_schema=False)
+
+
+def currency_mismatches(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Orders paid in a currency other than the one their customer's country pays in most.
+
+    A country's usual currency is the one on most of its lines (ties to the
+    smallest code); customers missing from the dimension count as 'Unknown'.
+    """
+    mix = currency_mix(lines, dim_customer)
+    usual = (mix.groupBy("country_code")
+             .agg(F.min_by("currency", F.struct(-F.col("lines"), F.col("currency"))).alias("usual_currency")))
+    orders = lines.groupBy("order_id", "customer_id", "currency").agg(F.count(F.lit(1)).alias("lines"))
+    geo = dim_customer.select("customer_id", "country_code")
+    j = (orders.join(geo, "customer_id", "left")
+         .withColumn("country_code", F.coalesce("country_code", F.lit("Unknown")))
+         .join(usual, "country_code"))
+    return j.where(F.col("currency") != F.col("usual_currency")).select(
+        "order_id", "customer_id", "country_code", "currency", "usual_currency", "lines")
+
+
+def order_currency_mismatch(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Orders whose currency differs from their customer country's usual currency."""
+    return currency_mismatches(S.silver_lines_df(spark, raw_root), G.dim_customer_df(spark, raw_root))
