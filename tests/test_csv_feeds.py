@@ -78,3 +78,11 @@ def test_malformed_csv_rows_reported_with_their_file(spark, tmp_path):
     rows = malformed_csv_rows(spark, f"{tmp_path}/*.csv", DATE).collect()
     assert sorted(r.raw_text for r in rows) == ["02-01-2024,2024,Tuesday,Two,-1", "03-01-2024,2024"]
     assert all(r.source_file.endswith("d.csv") for r in rows)
+
+
+def test_doubled_quotes_need_quote_as_escape(spark, tmp_path):
+    write(tmp_path, "q.csv", 'brand_code,brand_name,category_code\nAAAA,"Say ""hi""",TOY\n')
+    plain = read_csv_feed(spark, f"{tmp_path}/*.csv", BRANDS).first().brand_name
+    escaped = read_csv_feed(spark, f"{tmp_path}/*.csv", BRANDS, options={"escape": '"'}).first().brand_name
+    assert escaped == 'Say "hi"'
+    assert plain != escaped
