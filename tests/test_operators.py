@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stratum.operators.dedup import pick_max
-from stratum.operators.graph import connected_components
+from stratum.operators.graph import connected_components, linked_components
 from stratum.operators.itemsets import frequent_itemsets
 from stratum.operators.ranking import exact_percentiles, top_k, value_ranks
 
@@ -114,6 +114,15 @@ def test_connected_components_match_union_find(spark):
     assert got == union_find_components(edges)
 
 
+def test_long_chain_is_one_component(spark):
+    order = list(range(300))
+    random.Random(3).shuffle(order)
+    chain = list(zip(order, order[1:])) + [(1000, 1000), (1001, 1002), (None, 7)]
+    got = {r.node: r.component for r in linked_components(
+        spark.createDataFrame(chain, "left long, right long")).collect()}
+    assert got == {**{i: 0 for i in range(300)}, 1000: 1000, 1001: 1001, 1002: 1001}
+
+
 def brute_itemsets(baskets, min_count):
     found, level = {}, [frozenset([i]) for i in {i for b in baskets for i in b}]
     size = 1
