@@ -65,6 +65,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def bounded_rows(batch: pa.RecordBatch, column: str = "text", size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about ``size`` bytes of text, or one row if that is longer, so that
+    what is worked out for each byte stays small."""
+    _, offsets = text_bytes(batch.column(column))
+    at = 0
+    while at < batch.num_rows:
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
+        yield batch.slice(at, end - at)
+        at = end
+
+
 _powers: list[np.ndarray] = []
 
 
@@ -86,7 +97,9 @@ def _long_hash(data: np.ndarray, codes: np.ndarray) -> np.uint64:
     return np.uint64(total % 2**64)
 
 
-def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, codes: np.ndarray) -> np.ndarray:
+def sequence_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Hashes of the sequences data[start:end], which do not overlap; ``codes`` has a random
+    number for each value."""
     out = np.empty(len(start), np.uint64)
     powers, inverses = _powers_of_base(_CHUNK)
     i = 0
@@ -117,7 +130,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray, lower
         last[:-1] &= ~inside[1:] | edge[1:-1]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
     row = np.searchsorted(offsets, start, "right") - 1
-    return Words(start, end, row, _hashes(data, start, end, _FOLDED if lower else _EXACT))
+    return Words(start, end, row, sequence_hashes(data, start, end, _FOLDED if lower else _EXACT))
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
