@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratum.llm.words import bounded_rows
+from stratum.operators.ranking import top_k
 from stratum.session import checkpoint_dir
 
 
@@ -26,3 +31,37 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def id_and_text(docs: DataFrame) -> DataFrame:
     """The two columns the text operators work on; other columns never reach their tasks."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """True for the quarter of ids that models never learn from: crc32 of the id as text leaves 2."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
+
+
+def label_counts(labels: DataFrame, label: str) -> tuple[int, int]:
+    """How many rows have label 0 and how many label 1."""
+    row = labels.agg(F.count_if(F.col(label) == 0), F.count_if(F.col(label) == 1)).first()
+    return row[0], row[1]
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """doc_id, text and label of labelled documents, at most ``most`` of each label.
+
+    They are chosen by a hash of their id, so every document has the same chance.
+    ``labels`` has doc_id and ``label``; null labels do not count, and of
+    contradicting ones for a document the largest does.
+    """
+    known = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).alias("label")).dropna()
+             .groupBy("doc_id").agg(F.max("label").alias("label")))
+    chosen = top_k(known, ["label"], [F.xxhash64("doc_id"), F.col("doc_id")], most, salt_col="doc_id").drop("rank")
+    return id_and_text(docs).join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
+
+
+def filter_texts(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows whose text ``keep`` accepts, whatever other columns they have."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for b in batches for p in bounded_rows(b)):
+            yield part.filter(pa.array(keep(part.column("text"))))
+
+    return docs.mapInArrow(run, docs.schema)

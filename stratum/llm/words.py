@@ -26,8 +26,8 @@ ALPHANUMERIC[0x30:0x3A] = ALPHANUMERIC[0x41:0x5B] = ALPHANUMERIC[0x61:0x7B] = AL
 _LOWER = np.arange(256)
 _LOWER[0x41:0x5B] += 0x20
 _random = np.random.default_rng(20240501)
-_EXACT = _random.integers(0, 2**64, 256, np.uint64)
-_FOLDED = _EXACT[_LOWER]
+BYTE_CODES = _random.integers(0, 2**64, 256, np.uint64)
+_FOLDED = BYTE_CODES[_LOWER]
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _STEPS = _random.integers(0, 2**63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 _CHUNK = 1 << 20
@@ -65,13 +65,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def bounded_rows(batch: pa.RecordBatch, column: str = "text", size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of about ``size`` bytes of text, or one row if that is longer, so that
-    what is worked out for each byte stays small."""
+def bounded_rows(batch: pa.RecordBatch, column: str = "text", size: int = 8 << 20,
+                 rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of at most ``rows`` rows and ``size`` bytes of text, or one row if that
+    is longer, so that what is worked out for each row and byte stays small."""
     _, offsets = text_bytes(batch.column(column))
     at = 0
     while at < batch.num_rows:
         end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
+        end = min(end, at + rows)
         yield batch.slice(at, end - at)
         at = end
 
@@ -130,7 +132,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray, lower
         last[:-1] &= ~inside[1:] | edge[1:-1]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
     row = np.searchsorted(offsets, start, "right") - 1
-    return Words(start, end, row, sequence_hashes(data, start, end, _FOLDED if lower else _EXACT))
+    return Words(start, end, row, sequence_hashes(data, start, end, _FOLDED if lower else BYTE_CODES))
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
