@@ -14,9 +14,11 @@ reaches a threshold. The join never compares all texts:
 * What is left is verified once a pair, on the whole sets.
 
 A prefix n-gram that many similar texts share does not make a pair for each
-two of them. Its texts are first compared with the most typical of them, the
-one that meets the n-gram earliest in its order. Only texts which that leaves in
-different groups are compared with each other, so groups stay exact.
+two of them. Its texts are paired with the most typical of them, the one that
+meets the n-gram earliest in its order. Each text is first compared with the
+typical text it shares most prefix n-grams with, then with others that are in
+another group still, and at last texts that both leave in different groups are
+compared with each other, so groups stay exact.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.llm.tables import id_and_text, written
-from stratum.llm.words import mix, shingle_sets
+from stratum.llm.words import bounded_rows, mix, shingle_sets
 from stratum.operators.graph import linked_components
 
 COUNTERS = 1 << 20  # size of the table of n-gram counts
@@ -51,7 +53,7 @@ def _describe(gram_words: int):
         totals = np.zeros(COUNTERS, np.uint32)
         names = ["doc_id", "set_key", "set_size", "ranges", "slice", "counts"]
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.binary()]
-        for batch in batches:
+        for batch in (part for b in batches for part in bounded_rows(b)):
             sets = list(shingle_sets(batch.column("text"), gram_words))
             grams = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
             totals += np.bincount((grams % COUNTERS).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
@@ -97,7 +99,7 @@ def _prefixes(gram_words: int, percent: int, counts):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = np.minimum(counts.value, (1 << 20) - 1).astype(np.uint64) << np.uint64(44)
         seen: set[int] = set()  # copies of a text add nothing
-        for batch in batches:
+        for batch in (part for b in batches for part in bounded_rows(b)):
             found = []
             for grams in shingle_sets(batch.column("text"), gram_words):
                 n = len(grams)
@@ -146,9 +148,9 @@ def _suffix_filter(percent: int):
 def _sets_of_marked(gram_words: int, marks):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = marks.value
-        for batch in batches:
-            text = batch.column("text").filter(pa.array(wanted[batch.column("mark").to_numpy()]))
-            sets = [s for s in shingle_sets(text, gram_words) if len(s)]
+        marked = (b.filter(pa.array(wanted[b.column("mark").to_numpy()])) for b in batches)
+        for batch in (part for b in marked for part in bounded_rows(b)):
+            sets = [s for s in shingle_sets(batch.column("text"), gram_words) if len(s)]
             yield pa.record_batch([pa.array([_set_key(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                                    pa.array([s.tobytes() for s in sets], pa.binary())], ["set_key", "set_size", "grams"])
 
@@ -231,6 +233,13 @@ class _Join:
                 .select("set_key", "set_size", F.coalesce("component", F.struct("doc_id", "set_key")).alias("component")))
 
 
+def _still_apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """Candidate pairs whose texts are in different groups so far."""
+    for side in "ab":
+        pairs = pairs.join(components.toDF(f"{side}_key", f"{side}_size", f"{side}_component"), [f"{side}_key", f"{side}_size"])
+    return pairs.where("a_component != b_component").select("a_key", "a_size", "b_key", "b_size")
+
+
 def _pairs_across(shared: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs of one prefix n-gram whose texts are in different groups so far."""
     own = components.withColumn("set_size", F.col("set_size").cast("int"))
@@ -260,13 +269,15 @@ def similar_groups(docs: DataFrame, gram_words: int = 5, percent: int = 80) -> D
     """
     join = _Join(id_and_text(docs), gram_words, percent)
     shared = join.shared_prefixes()
-    near_hub = (shared.where(_may_link(percent, F.col("set_size"), F.col("place"), F.col("hub_size"), F.col("hub_place")))
-                .select(F.col("set_key").alias("a_key"), F.col("set_size").cast("long").alias("a_size"),
-                        F.col("hub_key").alias("b_key"), F.col("hub_size").cast("long").alias("b_size")).distinct())
-    links = join.links(near_hub)
-    rest = join.links(_pairs_across(shared, join.components(links), percent))
-    if not rest.isEmpty():
-        links = links.union(rest)
+    near_hub = written(
+        shared.where(_may_link(percent, F.col("set_size"), F.col("place"), F.col("hub_size"), F.col("hub_place")))
+        .groupBy(F.col("set_key").alias("a_key"), F.col("set_size").cast("long").alias("a_size"),
+                 F.col("hub_key").alias("b_key"), F.col("hub_size").cast("long").alias("b_size"))
+        .agg(F.count(F.lit(1)).alias("shared")), "near_hub")
+    closest = near_hub.groupBy("a_key", "a_size").agg(F.max(F.struct("shared", "b_key", "b_size")).alias("b"))
+    links = join.links(closest.select("a_key", "a_size", "b.b_key", "b.b_size"))
+    links = links.union(join.links(_still_apart(near_hub, join.components(links))))
+    links = links.union(join.links(_pairs_across(shared, join.components(links), percent)))
     groups = join.components(links).select("set_key", "set_size", F.col("component.doc_id").alias("component_id"))
     return (join.rows.join(groups, ["set_key", "set_size"], "left")
             .select("doc_id", F.col("set_size").alias("n_shingles"),
