@@ -82,7 +82,8 @@ def fit_trees(x: np.ndarray, y: np.ndarray, monotonic: Sequence[int], n_trees: i
                 lo, hi = ((low, middle), (middle, high)) if monotonic[f] > 0 else ((middle, high), (low, middle))
                 if not monotonic[f]:
                     lo = hi = (low, high)
-                feature[node], threshold[node] = f, float(edges[f][k])
+                # Halfway between the values on either side, for rows that fall between them.
+                feature[node], threshold[node] = f, float(x[rows[down], f].max() + x[rows[~down], f].min()) / 2
                 left[node] = grow(rows[down], level + 1, *lo)
                 right[node] = grow(rows[~down], level + 1, *hi)
             else:

@@ -65,6 +65,8 @@ def _split_level(rows: DataFrame, root: Node, open_: dict[int, Node], n_columns:
     names = [f"at_{k}" for k in range(n_columns)]
     spread = rows.groupBy("node").agg(F.sum("size").alias("size"), *(f(c).alias(f"{f.__name__}_{c}") for c in names for f in (F.min, F.max)))
     low, high, need = {}, {}, {}
+    for node in open_.values():
+        node.column = names[0]  # stays so where a node has no rows
     for r in spread.collect():
         node = open_[r.node]
         node.column = max(names, key=lambda c: (r[f"max_{c}"] >> TIE_BITS) - (r[f"min_{c}"] >> TIE_BITS))

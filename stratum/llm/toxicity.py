@@ -241,11 +241,13 @@ def _needed(rows: Sequence[Row], y: np.ndarray, n_terms: int, counts: tuple[int,
     for i, r in enumerate(rows):
         holds[i, [k for k, misspelt, _, _ in r.found if not misspelt]] = True
     toxic = y == 1
+    if not n_terms or toxic.all() or not toxic.any():
+        return []
     cost = counts[0] / max(1, counts[1]) * toxic.sum() / max(1, (~toxic).sum())
     worth = np.where(toxic, 1.0, -cost)
     use = np.flatnonzero((holds[toxic].mean(0) >= COMMON) & (holds[~toxic].mean(0) <= 0.001)).tolist()
     worth[holds[:, use].any(1)] = 0
-    while n_terms and (gain := worth @ holds).max() >= max(2.0, LEAST_GAIN * toxic.sum()):
+    while (gain := worth @ holds).max() >= max(2.0, LEAST_GAIN * toxic.sum()):
         use.append(int(gain.argmax()))
         worth[holds[:, use[-1]]] = 0
     return use
