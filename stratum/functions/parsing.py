@@ -15,11 +15,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole-text patterns of the bronze typing rules.
-INT_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DAY_FIRST_DATE_TEXT = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
-ISO_TS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DAY_FIRST_DATE_TEXT = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
+ISO_TS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -79,7 +79,7 @@ def order_timestamp(col: Column | str) -> Column:
 def quantity(col: Column | str) -> Column:
     """Int from trimmed digits, optionally ending '.0'; anything else null."""
     t = F.trim(_c(col))
-    return F.when(t.rlike(r"^[+-]?[0-9]+([.]0)?$"),
+    return F.when(t.rlike(r"^[+-]?[0-9]+([.]0)?\z"),
                   F.regexp_replace(t, r"[.]0$", "").try_cast("int"))
 
 
@@ -108,8 +108,8 @@ def number(col: Column | str, decimal_comma: bool = False) -> Column:
 def weight_grams(col: Column | str) -> Column:
     """Grams from '350g', '350 g', '350' or kilograms '0.35kg'; anything else null."""
     t = F.lower(F.trim(_c(col)))
-    num = F.regexp_extract(t, r"^([0-9]+([.][0-9]+)?) *(g|kg)?$", 1)
-    unit = F.regexp_extract(t, r"^([0-9]+([.][0-9]+)?) *(g|kg)?$", 3)
+    num = F.regexp_extract(t, r"^([0-9]+([.][0-9]+)?) *(g|kg)?\z", 1)
+    unit = F.regexp_extract(t, r"^([0-9]+([.][0-9]+)?) *(g|kg)?\z", 3)
     value = F.when(num != "", num.try_cast("double"))
     return F.when(unit == "kg", value * 1000).otherwise(value)
 

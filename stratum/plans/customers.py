@@ -42,7 +42,7 @@ def rfm(fact: DataFrame) -> DataFrame:
 
 def customer_rfm(spark: SparkSession, raw_root: str) -> DataFrame:
     """RFM segmentation scores per customer and currency."""
-    return rfm(G.fact_df(spark, raw_root))
+    return rfm(G.priced_lines_df(spark, raw_root))
 
 
 # ------------------------------------------------------------------ cohorts ---

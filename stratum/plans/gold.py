@@ -29,7 +29,8 @@ FACT_COLUMNS = ["order_id", "item_seq", "date_key", "order_date", "order_ts", "c
 
 
 def money(col: F.Column) -> F.Column:
-    return col.cast("decimal(18,2)")
+    """Two-decimal money; an implausible amount that does not fit is null and its line stays."""
+    return col.try_cast("decimal(18,2)")
 
 
 # -------------------------------------------------------------- dimensions ---
@@ -62,23 +63,31 @@ def build_dim_date(dates: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------- facts ---
-def build_fact_order_items(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """One row per clean line with dimension keys and decimal(18,2) money.
+def price_lines(lines: DataFrame) -> DataFrame:
+    """One row per clean line with decimal(18,2) money; all of the fact but the product's category.
 
     gross = quantity * unit_price; discount = gross * pct / 100 rounded to
     cents half away from zero; tax null counts as 0; total = gross - discount + tax.
     """
-    cats = dim_product.select(F.col("product_id").alias("_pid"), F.col("category_code"))
-    f = lines.join(cats, F.col("product_id") == F.col("_pid"), "left")
-    gross = money(F.col("quantity") * F.col("unit_price"))
-    f = f.withColumn("gross_amount", gross)
+    f = lines.withColumn("gross_amount", money(F.col("quantity") * F.col("unit_price")))
     f = f.withColumn("discount_amount",
                      money(F.round(F.col("gross_amount") * F.col("discount_pct") / 100, 2)))
     f = f.withColumn("tax_amount", money(F.coalesce("tax_amount", F.lit(0))))
     f = f.withColumn("total_amount",
                      money(F.col("gross_amount") - F.col("discount_amount") + F.col("tax_amount")))
     f = f.withColumn("date_key", date_key("order_date"))
-    return f.select(*FACT_COLUMNS)
+    return f.select(*(c for c in FACT_COLUMNS if c != "category_code"))
+
+
+def with_category(rows: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Add the category of each row's product_id."""
+    cats = dim_product.select(F.col("product_id").alias("_pid"), F.col("category_code"))
+    return rows.join(cats, F.col("product_id") == F.col("_pid"), "left").drop("_pid")
+
+
+def build_fact_order_items(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """One row per clean line with dimension keys and money."""
+    return with_category(price_lines(lines), dim_product).select(*FACT_COLUMNS)
 
 
 def build_fact_orders(fact: DataFrame) -> DataFrame:
@@ -108,12 +117,17 @@ def dim_date_df(spark: SparkSession, raw_root: str) -> DataFrame:
     return build_dim_date(S.silver_date_df(spark, raw_root))
 
 
+def priced_lines_df(spark: SparkSession, raw_root: str) -> DataFrame:
+    """For analyses that need no product attribute, and so no join of all lines with the products."""
+    return price_lines(S.silver_lines_df(spark, raw_root))
+
+
 def fact_df(spark: SparkSession, raw_root: str) -> DataFrame:
     return build_fact_order_items(S.silver_lines_df(spark, raw_root), dim_product_df(spark, raw_root))
 
 
 def fact_orders_df(spark: SparkSession, raw_root: str) -> DataFrame:
-    return build_fact_orders(fact_df(spark, raw_root))
+    return build_fact_orders(priced_lines_df(spark, raw_root))
 
 
 # ------------------------------------------------------------------ tables ---
@@ -227,7 +241,11 @@ def read_month(lake: Lakehouse, month: str) -> DataFrame:
 
 
 def partition_pruned_read(spark: SparkSession, raw_root: str, month: str = "2025-11") -> DataFrame:
-    """One month of the laid-out fact, scanning only that month's folder."""
+    """One month of the laid-out fact, scanning only that month's folder.
+
+    The fact is written first, so the month is that of ``raw_root``; ``read_month``
+    reads a fact that is already laid out.
+    """
     lake = Lakehouse(spark)
     write_partitioned_fact(spark, raw_root, lake)
     return read_month(lake, month)

@@ -66,7 +66,7 @@ def segments(fact: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
 
 def customer_segments_kmeans(spark: SparkSession, raw_root: str) -> DataFrame:
     """Behavioural customer segments from a k-means model (k = 5)."""
-    return segments(G.fact_df(spark, raw_root))
+    return segments(G.priced_lines_df(spark, raw_root))
 
 
 # -------------------------------------------------------------- propensity ---

@@ -86,14 +86,13 @@ def hot_key_share(spark: SparkSession, raw_root: str) -> DataFrame:
     return hot_keys(S.silver_lines_df(spark, raw_root))
 
 
-def heavy_hitters(lines: DataFrame, support: float = 0.005, report_share: float = 0.0075,
-                  max_rows: int = 20) -> DataFrame:
+def heavy_hitters(lines: DataFrame, support: float = 0.005, above: float = 0.01) -> DataFrame:
     """Products carrying the largest share of lines, without counting every product.
 
     Pass 1 (``freqItems``) keeps a bounded summary per task and returns a
     candidate set holding every product above ``support``, at most about
     1/support items. Pass 2 counts only the candidates (a broadcast of that
-    bounded set) and reports those at or above ``report_share``.
+    bounded set) and reports all above ``above``; fewer than 1/above can be.
     """
     lines = stable(lines.select("product_id"))
     cand = lines.stat.freqItems(["product_id"], support)
@@ -102,10 +101,9 @@ def heavy_hitters(lines: DataFrame, support: float = 0.005, report_share: float
     counts = (lines.join(F.broadcast(cand), "product_id", "left_semi")
               .groupBy("product_id").agg(F.count(F.lit(1)).alias("n")))
     return (counts.select("product_id", (F.col("n") / total).cast("double").alias("est_share"))
-            .where(F.col("est_share") >= report_share)
-            .orderBy(F.col("est_share").desc(), "product_id").limit(max_rows))
+            .where(F.col("est_share") > above).orderBy(F.col("est_share").desc(), "product_id"))
 
 
 def heavy_hitter_products(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Products above 1% of all lines (never below 0.5%), at most 20 rows."""
+    """Every product with more than 1% of all lines, the busiest first."""
     return heavy_hitters(S.silver_lines_df(spark, raw_root))

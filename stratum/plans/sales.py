@@ -45,7 +45,7 @@ def daily_sales(fact: DataFrame) -> DataFrame:
 
 def daily_sales_by_currency(spark: SparkSession, raw_root: str) -> DataFrame:
     """Orders, lines, units and money per order date and currency."""
-    return daily_sales(G.fact_df(spark, raw_root))
+    return daily_sales(G.priced_lines_df(spark, raw_root))
 
 
 def monthly_by_category(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def weekday_pattern(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 def weekday_sales_pattern(spark: SparkSession, raw_root: str) -> DataFrame:
     """Revenue by weekday per currency, averaged over the calendar days of that weekday."""
-    return weekday_pattern(G.fact_df(spark, raw_root), G.dim_date_df(spark, raw_root))
+    return weekday_pattern(G.priced_lines_df(spark, raw_root), G.dim_date_df(spark, raw_root))
 
 
 def moving_average_7d(fact: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -155,7 +155,7 @@ def moving_average_7d(fact: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def moving_avg_7d_sales(spark: SparkSession, raw_root: str) -> DataFrame:
     """Seven-day moving revenue per currency over every calendar day."""
-    return moving_average_7d(G.fact_df(spark, raw_root), S.silver_date_df(spark, raw_root))
+    return moving_average_7d(G.priced_lines_df(spark, raw_root), S.silver_date_df(spark, raw_root))
 
 
 # ------------------------------------------------------------ dimensions ---
@@ -175,13 +175,13 @@ def by_brand(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 def sales_by_brand(spark: SparkSession, raw_root: str) -> DataFrame:
     """Lines, units, revenue and reach per brand and currency."""
-    dp = G.dim_product_df(spark, raw_root)
-    return by_brand(G.build_fact_order_items(S.silver_lines_df(spark, raw_root), dp), dp)
+    return by_brand(G.priced_lines_df(spark, raw_root), G.dim_product_df(spark, raw_root))
 
 
-def brand_share(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    pre = fact.groupBy("category_code", "currency", "product_id").agg(F.sum("total_amount").alias("t"))
-    brands = dim_product.select(F.col("product_id").alias("_pid"), "brand_code")
+def brand_share(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
+    # One row per product and currency meets the dimension, however busy the product.
+    pre = lines.groupBy("currency", "product_id").agg(F.sum("total_amount").alias("t"))
+    brands = dim_product.select(F.col("product_id").alias("_pid"), "category_code", "brand_code")
     per_brand = (pre.join(brands, F.col("product_id") == F.col("_pid"), "left")
                  .groupBy("category_code", "currency", "brand_code")
                  .agg(F.sum("t").cast("decimal(28,2)").alias("total_amount")))
@@ -195,8 +195,7 @@ def brand_share(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 def brand_share_within_category(spark: SparkSession, raw_root: str) -> DataFrame:
     """Each brand's share of its category's revenue per currency."""
-    dp = G.dim_product_df(spark, raw_root)
-    return brand_share(G.build_fact_order_items(S.silver_lines_df(spark, raw_root), dp), dp)
+    return brand_share(G.priced_lines_df(spark, raw_root), G.dim_product_df(spark, raw_root))
 
 
 def by_country_state(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -214,7 +213,7 @@ def by_country_state(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 def sales_by_country_state(spark: SparkSession, raw_root: str) -> DataFrame:
     """Buyers, orders, lines and revenue by customer country, state and currency."""
-    return by_country_state(G.fact_df(spark, raw_root), G.dim_customer_df(spark, raw_root))
+    return by_country_state(G.priced_lines_df(spark, raw_root), G.dim_customer_df(spark, raw_root))
 
 
 def discount_depth(fact: DataFrame) -> DataFrame:
@@ -242,7 +241,7 @@ def coupon_usage(fact: DataFrame) -> DataFrame:
 
 def coupon_usage_summary(spark: SparkSession, raw_root: str) -> DataFrame:
     """Orders, lines and discount cost per coupon code and currency."""
-    return coupon_usage(G.fact_df(spark, raw_root))
+    return coupon_usage(G.priced_lines_df(spark, raw_root))
 
 
 def average_order_value(fact: DataFrame) -> DataFrame:
@@ -253,7 +252,7 @@ def average_order_value(fact: DataFrame) -> DataFrame:
 
 def average_order_value_by_channel(spark: SparkSession, raw_root: str) -> DataFrame:
     """Average order value per channel and currency."""
-    return average_order_value(G.fact_df(spark, raw_root))
+    return average_order_value(G.priced_lines_df(spark, raw_root))
 
 
 def channel_mix(lines: DataFrame) -> DataFrame:
@@ -272,10 +271,14 @@ def channel_mix_monthly(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------- top-k ---
-def top_products(fact: DataFrame, k: int = 10) -> DataFrame:
-    per = fact.groupBy("category_code", "currency", "product_id").agg(
-        F.sum("total_amount").alias("total_amount"), F.sum("quantity").cast("bigint").alias("units"),
-        F.count_distinct("order_id").alias("orders"))
+def top_products(lines: DataFrame, dim_product: DataFrame, k: int = 10) -> DataFrame:
+    # Orders are counted in two steps, so a busy product's lines are combined by order first.
+    orders = lines.groupBy("currency", "product_id", "order_id").agg(
+        F.sum("total_amount").alias("total_amount"), F.sum("quantity").alias("units"))
+    products = orders.groupBy("currency", "product_id").agg(
+        F.sum("total_amount").alias("total_amount"), F.sum("units").cast("bigint").alias("units"),
+        F.count("order_id").alias("orders"))
+    per = G.with_category(products, dim_product)
     ranked = top_k(per, ["category_code", "currency"],
                    [F.col("total_amount").desc(), F.col("product_id").asc()], k, salt_col="product_id")
     return ranked.select("category_code", "currency", "rank", "product_id", "total_amount", "units", "orders")
@@ -283,7 +286,7 @@ def top_products(fact: DataFrame, k: int = 10) -> DataFrame:
 
 def top_products_per_category(spark: SparkSession, raw_root: str) -> DataFrame:
     """The ten best-selling products by revenue per category and currency."""
-    return top_products(G.fact_df(spark, raw_root))
+    return top_products(G.priced_lines_df(spark, raw_root), G.dim_product_df(spark, raw_root))
 
 
 def top_customers(fact: DataFrame, k: int = 100) -> DataFrame:
@@ -299,7 +302,7 @@ def top_customers(fact: DataFrame, k: int = 100) -> DataFrame:
 
 def top_customers_by_spend(spark: SparkSession, raw_root: str) -> DataFrame:
     """The hundred highest-spending customers per currency with their share of revenue."""
-    return top_customers(G.fact_df(spark, raw_root))
+    return top_customers(G.priced_lines_df(spark, raw_root))
 
 
 # ------------------------------------------------------------ order values ---
@@ -314,7 +317,7 @@ def order_value_percentiles_of(fact: DataFrame) -> DataFrame:
 
 def order_value_percentiles(spark: SparkSession, raw_root: str) -> DataFrame:
     """Exact nearest-rank percentiles (50, 90, 99) of order value per currency."""
-    return order_value_percentiles_of(G.fact_df(spark, raw_root))
+    return order_value_percentiles_of(G.priced_lines_df(spark, raw_root))
 
 
 def approx_order_value_quantiles_of(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -329,14 +332,17 @@ def approx_order_value_quantiles_of(fact: DataFrame, accuracy: int = 10_000) ->
 
 def approx_order_value_quantiles(spark: SparkSession, raw_root: str) -> DataFrame:
     """Approximate percentiles of order value per currency in one pass."""
-    return approx_order_value_quantiles_of(G.fact_df(spark, raw_root))
+    return approx_order_value_quantiles_of(G.priced_lines_df(spark, raw_root))
+
 
+def approx_distinct_customers(lines: DataFrame, log_registers: int = 12) -> DataFrame:
+    """Exact line counts and HyperLogLog estimates of distinct buyers per day and currency.
 
-def approx_distinct_customers(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact line counts and HyperLogLog estimates of distinct buyers per day and currency."""
+    The sketch keeps small sets exactly, so a day with few buyers is not off by one.
+    """
     return lines.groupBy("order_date", "currency").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("est_customers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_registers)).cast("double").alias("est_customers"))
 
 
 def approx_distinct_customers_daily(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -57,17 +57,8 @@ def test_heavy_hitters_bounds(spark, dataset):
     counts = Counter(r.product_id for r in lines.select("product_id").collect())
     total = sum(counts.values())
     got = {r.product_id: r.est_share for r in P.heavy_hitters(lines).collect()}
-    assert len(got) <= 20
-    for pid, share in got.items():
-        assert abs(share - counts[pid] / total) <= 0.001
-        assert counts[pid] / total >= 0.005
-    heavy = [pid for pid, n in counts.items() if n / total > 0.01]
-    if len(heavy) <= 20:
-        assert set(heavy) <= set(got)
-    else:
-        # More heavy products than rows allowed: the largest ones are reported.
-        top = sorted(counts.values(), reverse=True)[:20]
-        assert sorted((counts[p] for p in got), reverse=True) == top
+    assert got.keys() == {pid for pid, n in counts.items() if pid is not None and n / total > 0.01}
+    assert all(abs(share - counts[pid] / total) <= 1e-9 for pid, share in got.items())
 
 
 @pytest.mark.parametrize("dataset", DATASETS)

@@ -4,6 +4,7 @@ filters and column selections reach the Parquet scans."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from stratum.plans import checks, customers, gold, sales, silver
 from stratum.sinks.tables import Lakehouse
@@ -47,3 +48,18 @@ def test_published_month_filter_prunes(spark):
     gold.write_partitioned_fact(spark, data_root("sf0.001"), lake)
     plan = plan_of(gold.read_month(lake, "2025-11"))
     assert "PartitionFilters" in plan and "order_month" in plan
+
+
+def test_analyses_without_product_columns_do_not_read_products(spark):
+    from stratum.plans import customers, sales
+
+    for job in (sales.daily_sales_by_currency, sales.order_value_percentiles, customers.customer_rfm, sales.coupon_usage_summary):
+        assert "raw_products" not in "".join(job(spark, data_root("sf0.001")).inputFiles()), job.__name__
+
+
+def test_amounts_that_do_not_fit_keep_their_line(spark):
+    from stratum.plans.gold import money
+
+    rows = spark.createDataFrame([(1, "12.345"), (2, "99999999999999999999")], "id int, x string")
+    got = {r.id: r.m for r in rows.select("id", money(F.col("x").cast("decimal(38,3)")).alias("m")).collect()}
+    assert float(got[1]) == 12.35 and got[2] is None
