@@ -63,8 +63,8 @@ def build_dim_date(dates: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------- facts ---
-def price_lines(lines: DataFrame) -> DataFrame:
-    """One row per clean line with decimal(18,2) money; all of the fact but the product's category.
+def with_amounts(lines: DataFrame) -> DataFrame:
+    """Add decimal(18,2) money to parsed lines.
 
     gross = quantity * unit_price; discount = gross * pct / 100 rounded to
     cents half away from zero; tax null counts as 0; total = gross - discount + tax.
@@ -73,9 +73,13 @@ def price_lines(lines: DataFrame) -> DataFrame:
     f = f.withColumn("discount_amount",
                      money(F.round(F.col("gross_amount") * F.col("discount_pct") / 100, 2)))
     f = f.withColumn("tax_amount", money(F.coalesce("tax_amount", F.lit(0))))
-    f = f.withColumn("total_amount",
-                     money(F.col("gross_amount") - F.col("discount_amount") + F.col("tax_amount")))
-    f = f.withColumn("date_key", date_key("order_date"))
+    return f.withColumn("total_amount",
+                        money(F.col("gross_amount") - F.col("discount_amount") + F.col("tax_amount")))
+
+
+def price_lines(lines: DataFrame) -> DataFrame:
+    """One row per clean line with its money; all of the fact but the product's category."""
+    f = with_amounts(lines).withColumn("date_key", date_key("order_date"))
     return f.select(*(c for c in FACT_COLUMNS if c != "category_code"))
 
 

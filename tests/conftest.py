@@ -12,7 +12,8 @@ from pathlib import Path
 import pytest
 
 DATA_DIR = Path(os.environ["TEST_DATA_DIR"])
-RAW_TABLES = ["raw_brands", "raw_category", "raw_customers", "raw_dates", "raw_order_items", "raw_products"]
+RAW_TABLES = ["raw_brands", "raw_category", "raw_customers", "raw_dates", "raw_order_items", "raw_products",
+              "raw_exchange_rates", "raw_order_headers", "raw_returns"]
 
 
 def data_root(name: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from stratum.plans import checks, customers
+from stratum.plans import checks, customers, settlement
 from stratum.plans import silver as S
 from tests.conftest import data_root
 
@@ -78,3 +78,23 @@ def test_history_merged_in_steps_equals_full_history(spark, dataset):
         hist = stable(customers.merge_customer_history(hist, rc.where(F.col("src_file").isin(part))))
     full = customers.customer_history(rc)
     assert sorted(map(tuple, hist.select(*full.columns).collect())) == sorted(map(tuple, full.collect()))
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_net_sales_and_customer_versions_cover_every_line(spark, dataset):
+    root = data_root(dataset)
+    lines = S.silver_lines_df(spark, root)
+    months = settlement.net_sales_reporting_currency(spark, root).collect()
+    assert sum(r.lines for r in months) == lines.count()
+    assert all(r.net_amount == r.sales_amount - r.refund_amount for r in months)
+    versions = settlement.with_customer_version(lines, customers.customer_history(raw(spark, dataset, "raw_customers")))
+    assert versions.count() == lines.count()
+
+
+def test_lines_take_the_customer_version_of_their_day(spark):
+    history = spark.sql("""SELECT * FROM VALUES ('A', DATE'2024-02-01', 'DE', 'Germany', 'Bayern'), ('A', DATE'2024-05-01', 'FR', 'France', NULL)
+                           AS t(customer_id, valid_from, country_code, country, state)""")
+    lines = spark.sql("""SELECT * FROM VALUES (1L, 1, DATE'2024-01-31', 'A'), (2L, 1, DATE'2024-04-30', 'A'), (3L, 1, DATE'2024-05-01', 'A'),
+                         (4L, 1, DATE'2024-05-01', 'B') AS t(order_id, item_seq, order_date, customer_id)""")
+    got = {r.order_id: (r.version_match, r.country_code) for r in settlement.with_customer_version(lines, history).collect()}
+    assert got == {1: ("first", "DE"), 2: ("valid", "DE"), 3: ("valid", "FR"), 4: ("none", None)}
