@@ -313,8 +313,10 @@ def landing_file_latency(spark: SparkSession, raw_root: str) -> DataFrame:
     raw = read_raw(spark, raw_root, "raw_order_items")
     from stratum.plans.bronze import batch_date
 
-    day_end = F.date_add(batch_date(F.col("src_file")), 1).cast("timestamp_ntz")
-    hours = (F.unix_micros(F.col("landed_at").cast("timestamp")) - F.unix_micros(day_end.cast("timestamp"))) / 3.6e9
+    # From date and clock time, so a change to daylight saving does not shift them.
+    landed = F.col("landed_at").cast("timestamp_ntz")
+    clock = F.hour(landed) + F.minute(landed) / 60 + F.extract(F.lit("SECOND"), landed).cast("double") / 3600
+    hours = 24 * F.datediff(landed, F.date_add(batch_date(F.col("src_file")), 1)) + clock
     rows = raw.select(batch_date(F.col("src_file")).alias("batch_date"), "src_file", "landed_at", hours.alias("h"))
     return rows.groupBy("batch_date").agg(
         F.count_distinct("src_file").alias("files"), F.count(F.lit(1)).alias("lines"),

@@ -24,6 +24,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -105,9 +106,19 @@ class Lakehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
+        self._keep_schema(df, path)
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {self.fmt}.`{path}`")
         return self.spark.table(name)
 
+    def _keep_schema(self, df: DataFrame, path: str) -> None:
+        """A partitioned write of no rows leaves no file; add one without rows, so the table can be read."""
+        try:
+            self.spark.read.format(self.fmt).load(path)
+        except AnalysisException as exc:
+            if exc.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            self.spark.createDataFrame([], df.schema).write.mode("append").format(self.fmt).save(path)
+
     def publish_split(self, df: DataFrame, layer: str, split_col: str,
                       tables: dict[str, tuple[str, list[str]]]) -> dict[str, DataFrame]:
         """Write ``df`` once, partitioned by ``split_col``, and publish one table per value.
@@ -119,6 +130,7 @@ class Lakehouse:
         self.ensure_layer(layer)
         path = self.new_version_path(layer, "_".join(sorted(tables)))
         df.write.mode("errorifexists").format(self.fmt).partitionBy(split_col).save(path)
+        self._keep_schema(df, path)
         out = {}
         for table, (value, cols) in tables.items():
             name = self.name(layer, table)

@@ -263,10 +263,16 @@ class OrderLineMerge:
         new = materialize(new)
         buckets = values_of(new, "order_bucket")
         stored = read_if_exists(spark, self.silver_path)
-        old_touched = None
+        replaced = None
         if stored is not None:
             old = stored.where(F.col("order_bucket").isin(buckets))
-            old_touched = materialize(old.join(new.select(*KEY), KEY, "left_semi"))
+            if self.fact:
+                # Noted before silver changes, so a batch that runs again after a stop
+                # still knows which days and currencies its lines have left.
+                noted = f"{self.state}/replaced/batch_id={batch_id}"
+                (old.join(new.select(*KEY), KEY, "left_semi").where(F.col("reason").isNull())
+                 .select("order_date", "currency").distinct().write.mode("append").parquet(noted))
+                replaced = spark.read.parquet(noted)
             merged = pick_max(old.unionByName(new), KEY, [F.col("landed_at"), F.col("_source_file")],
                               tiebreak=False)
         else:
@@ -274,9 +280,9 @@ class OrderLineMerge:
         merged = materialize(merged)
         rewrite_partitions(merged, self.silver_path, "order_bucket")
         if self.fact:
-            self._merge_fact(merged.join(new.select(*KEY), KEY, "left_semi"), old_touched)
+            self._merge_fact(merged.join(new.select(*KEY), KEY, "left_semi"), replaced)
 
-    def _merge_fact(self, touched_now: DataFrame, touched_before: DataFrame | None) -> None:
+    def _merge_fact(self, touched_now: DataFrame, old_groups: DataFrame | None) -> None:
         spark = self.spark
         month = (F.year("order_date") * 100 + F.month("order_date")).cast("int")
         kept_now = touched_now.where(F.col("reason").isNull()).select(*LINE_COLUMNS)
@@ -284,11 +290,8 @@ class OrderLineMerge:
             {"order_month": month, "_live": F.lit(True)})
         new_fact = materialize(new_fact)
         months = set(values_of(new_fact, "order_month"))
-        old_groups = None
-        if touched_before is not None:
-            prev_kept = touched_before.where(F.col("reason").isNull())
-            months |= set(values_of(prev_kept.withColumn("order_month", month), "order_month"))
-            old_groups = prev_kept.select("order_date", "currency")
+        if old_groups is not None:
+            months |= set(values_of(old_groups.withColumn("order_month", month), "order_month"))
         months = sorted(m for m in months if m is not None)
         if not months:
             return

@@ -53,3 +53,11 @@ def test_partitioned_table_prunes_folders(spark):
     q = lake.read("t_layer", "parts").where("y = 2024 AND m = 2")
     plan = q._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and rows(q.select("v")) == [("b",)]
+
+
+def test_partitioned_table_without_rows_can_be_read(spark, tmp_path):
+    from stratum.sinks.tables import Lakehouse
+
+    nothing = spark.createDataFrame([], "id long, month int")
+    table = Lakehouse(spark, root=str(tmp_path)).publish(nothing, "bronze", "no_rows", merge_schema=False, partition_by=["month"])
+    assert table.count() == 0 and set(table.columns) == {"id", "month"}
