@@ -158,16 +158,30 @@ def weekday_profile(units: DataFrame, end, weeks: int = 8, statistic: str = "mea
     return filled.groupBy(*SERIES, F.dayofweek("order_date").alias("dow")).agg(stat.alias("typical_units"))
 
 
-def forecast_month(units: DataFrame, end, month_start, weeks: int = 8, statistic: str = "mean") -> DataFrame:
+def seasonal_change(units: DataFrame, end, month_start, weeks: int) -> F.Column:
+    """Daily units of the same month a year earlier, relative to the ``weeks`` weeks a year before
+    ``end``. Taken over all series, as single ones are sparse; 1 where that history is missing."""
+    day, last = F.col("order_date"), F.date_sub(end, 364)
+    first = F.date_sub(last, 7 * weeks - 1)
+    begin, stop = F.add_months(month_start, -12), F.add_months(month_start, -11)
+    before = F.sum(F.when(day.between(first, last), F.col("units"))) / (7 * weeks)
+    month = F.sum(F.when((day >= begin) & (day < stop), F.col("units"))) / F.max(F.datediff(stop, begin))
+    known = F.count_if(day.between(first, F.date_add(first, 6))) > 0
+    return units.agg(F.coalesce(F.when(known & (before > 0), month / before), F.lit(1.0)).cast("double")).scalar()
+
+
+def forecast_month(units: DataFrame, end, month_start, weeks: int = 8, statistic: str = "mean", seasonal: bool = True) -> DataFrame:
     """Daily forecast for the month starting ``month_start`` from history up to ``end``:
-    each day gets its series' typical units for that weekday."""
+    each day gets its series' typical units for that weekday, scaled by last year's
+    change towards that month if ``seasonal``."""
     profile = weekday_profile(units, end, weeks, statistic)
     series = profile.select(*SERIES).distinct()
     month_end = F.date_sub(F.add_months(month_start, 1), 1)
     days = _series_days(series, month_start, month_end).withColumn("dow", F.dayofweek("order_date"))
+    change = seasonal_change(units, end, month_start, weeks) if seasonal else F.lit(1.0)
     return (days.join(profile, [*SERIES, "dow"], "left")
             .select(*SERIES, F.col("order_date").alias("forecast_date"),
-                    F.coalesce("typical_units", F.lit(0.0)).cast("double").alias("forecast_units")))
+                    (F.coalesce("typical_units", F.lit(0.0)).cast("double") * change).alias("forecast_units")))
 
 
 def demand_forecast(fact: DataFrame) -> DataFrame:
@@ -177,15 +191,16 @@ def demand_forecast(fact: DataFrame) -> DataFrame:
     return forecast_month(units, end, F.trunc(F.add_months(end, 1), "month"))
 
 
-def forecast_backtest(fact: DataFrame, weeks: int = 8, statistic: str = "mean") -> tuple[float, float]:
-    """Accuracy on the last complete month, trained only on the days before it:
+def forecast_backtest(fact: DataFrame, weeks: int = 8, statistic: str = "mean",
+                      seasonal: bool = True, months_back: int = 1) -> tuple[float, float]:
+    """Accuracy on the month ``months_back`` before the latest, trained only on the days before it:
     (weighted absolute percentage error of daily units, relative error of the month's total)."""
     units = daily_units(fact)
     end = units.agg(F.max("order_date")).first()[0]
     month_start = F.trunc(F.lit(end), "month")
-    held = F.add_months(month_start, -1)
-    pred = forecast_month(units, F.date_sub(held, 1), held, weeks, statistic)
-    actual = units.where((F.col("order_date") >= held) & (F.col("order_date") < month_start))
+    held = F.add_months(month_start, -months_back)
+    pred = forecast_month(units, F.date_sub(held, 1), held, weeks, statistic, seasonal)
+    actual = units.where((F.col("order_date") >= held) & (F.col("order_date") < F.add_months(held, 1)))
     j = pred.join(actual.withColumnRenamed("order_date", "forecast_date"), [*SERIES, "forecast_date"], "full")
     j = j.fillna({"units": 0, "forecast_units": 0.0})
     row = j.agg(F.sum(F.abs(F.col("units") - F.col("forecast_units"))).alias("err"),
@@ -196,5 +211,7 @@ def forecast_backtest(fact: DataFrame, weeks: int = 8, statistic: str = "mean")
 
 
 def daily_demand_forecast(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Next month's daily units per category and currency (weekday means of the last 8 weeks)."""
-    return demand_forecast(G.fact_df(spark, raw_root))
+    """Next month's daily units per category and currency (weekday means of the last
+    8 weeks, scaled by last year's season). Placeholder dates outside the calendar do not count."""
+    days = S.silver_date_df(spark, raw_root).select(F.col("date").alias("order_date"))
+    return demand_forecast(G.fact_df(spark, raw_root).join(F.broadcast(days), "order_date", "left_semi"))

@@ -113,3 +113,12 @@ def test_forecast_covers_next_month_and_backtest_total_is_close(spark):
     assert min(dates).day == 1 and (min(dates).month - end.month) % 12 == 1
     wape, total_error = M.forecast_backtest(fact)
     assert math.isfinite(wape) and abs(total_error) <= 0.5
+
+
+def test_forecast_follows_last_years_drop_after_the_holidays(spark):
+    # Made up for the test: 10 units a day, 20 in November and December.
+    units = spark.sql("""SELECT 'TOY' AS category_code, 'USD' AS currency, d AS order_date, IF(month(d) >= 11, 20, 10) AS units
+                         FROM (SELECT explode(sequence(DATE'2024-01-01', DATE'2025-12-31')) AS d)""")
+    end, january = F.lit("2025-12-31").cast("date"), F.lit("2026-01-01").cast("date")
+    got = M.forecast_month(units, end, january).collect()
+    assert len(got) == 31 and all(abs(r.forecast_units - 10) < 0.2 for r in got)
