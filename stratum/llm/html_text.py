@@ -1,11 +1,12 @@
 """Main text of web pages by tag-path ratios.
 
 Text nodes that share a path of tags from the root play the same part in a page. For
-each path the characters and the punctuation per node are summed up; the two ratios
-are smoothed over neighbouring nodes, multiplied and compared with the page's
-mean. Nodes above it are article text: long sentences, unlike menus and link
-lists. The element that holds nearly all of them is the article; its headings and
-short paragraphs belong to it, its adverts, forms and comments do not.
+each path the characters and the punctuation per node are multiplied and compared
+with the page's mean, or with those of a short sentence where the mean is higher.
+Paths above it hold article text: sentences, unlike menus and link lists. All of it is
+kept, with the headings and short paragraphs of the article or main element around it,
+or of the innermost element around all of it where there is none; adverts, forms
+and comments are not.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,15 +40,18 @@ DROPPED_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb
                           "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 HEADER_WORDS = frozenset("banner header masthead topbar".split())
 CLOSES = {"p": "p", "li": "li", "tr": "tr", "td": "td", "th": "td", "dt": "dd", "dd": "dt", "option": "option"}
-HELD = 0.9  # share of the article text's weight that its element has to hold
+SENTENCE = 40.0  # characters times punctuation marks of a short sentence
+HEADING = re.compile(r"(?:^|/)h[1-6](?:/|$)")
+LISTED = re.compile(r"(?:^|/)li(?:/|$)")
 
 
 class Text(NamedTuple):
-    """A text node: the tag path, and the numbers of the containers around it."""
+    """A text node: the tag path, the numbers of the containers around it, and that of the outermost article or main (or 0)."""
 
     text: str
     path: str
     inside: tuple[int, ...]
+    article: int
 
 
 def _dropped(tag: str, attributes: str, in_article: bool) -> bool:
@@ -64,12 +67,13 @@ def text_nodes(html: str) -> list[Text]:
     """The page's text outside of dropped elements; block edges appear as spaces."""
     nodes: list[Text] = []
     stack: list[tuple[str, int, bool]] = []  # tag, container number, dropped
-    path, inside, dropped, at, containers = "", (), False, 0, 0
+    path, inside, article, dropped, at, containers = "", (), 0, False, 0, 0
 
     def refresh() -> None:
-        nonlocal path, inside, dropped
+        nonlocal path, inside, article, dropped
         path = "/".join(t for t, _, _ in stack if t not in INLINE)
         inside = tuple(k for _, k, _ in stack if k)
+        article = next((k for t, k, _ in stack if t in ("article", "main")), 0)
         dropped = any(d for _, _, d in stack)
 
     def close(tag: str) -> None:
@@ -83,7 +87,7 @@ def text_nodes(html: str) -> list[Text]:
         m = TAG.search(html, at)
         text = html[at:m.start() if m else len(html)]
         if text and not dropped:
-            nodes.append(Text(unescape(text), path, inside))
+            nodes.append(Text(unescape(text), path, inside, article))
         if not m:
             break
         at = m.end()
@@ -91,7 +95,7 @@ def text_nodes(html: str) -> list[Text]:
         if not tag:
             continue
         if tag not in INLINE and not dropped:
-            nodes.append(Text(" ", path, inside))
+            nodes.append(Text(" ", path, inside, article))
         if closing:
             close(tag)
         elif tag in RAW:
@@ -109,8 +113,26 @@ def text_nodes(html: str) -> list[Text]:
     return nodes
 
 
-def _smooth(x: np.ndarray) -> np.ndarray:
-    return np.convolve(np.pad(x, 1, mode="edge"), [0.25, 0.5, 0.25], "valid")
+def _path_scores(nodes: list[Text]) -> dict[str, float]:
+    """Characters times punctuation marks of each path's average node."""
+    sums: dict[str, list[float]] = {}
+    for n in nodes:
+        total = sums.setdefault(n.path, [0, 0, 0])
+        total[0] += len(n.text)
+        total[1] += len(PUNCTUATION.findall(n.text)) + 0.1
+        total[2] += 1
+    return {path: chars * marks / count**2 for path, (chars, marks, count) in sums.items()}
+
+
+def _title_start(nodes: list[Text], first: int) -> int:
+    """Where the headings above node ``first`` begin; a list in between separates them from it."""
+    start = first
+    for k in range(first - 1, -1, -1):
+        if LISTED.search(nodes[k].path):
+            break
+        if HEADING.search(nodes[k].path) and nodes[k].text.strip():
+            start = k
+    return start
 
 
 def main_text(html: str | None) -> str:
@@ -119,20 +141,18 @@ def main_text(html: str | None) -> str:
     full = [n for n in nodes if n.text.strip()]
     if not full:
         return ""
-    sums: dict[str, np.ndarray] = {}
-    for n in full:
-        sums[n.path] = sums.get(n.path, 0) + np.array([len(n.text), len(PUNCTUATION.findall(n.text)) + 0.1, 1.0])
-    ratios = np.array([sums[n.path][:2] / sums[n.path][2] for n in full])
-    score = _smooth(ratios[:, 0]) * _smooth(ratios[:, 1])
-    length = np.array([len(n.text) for n in full], float)
-    weight = np.where(score >= score.mean() * (1 - 1e-9), length, 0)
-    held: dict[int, float] = {}
-    for n, w in zip(full, weight):
-        for k in n.inside:
-            held[k] = held.get(k, 0) + w
-    # Containers are numbered from the outside in: the last that holds enough is the innermost.
-    article = max((k for k, w in held.items() if w >= HELD * weight.sum()), default=0)
-    return " ".join("".join(n.text for n in nodes if not article or article in n.inside).split())
+    scores = _path_scores(full)
+    least = min(SENTENCE, sum(scores[n.path] for n in full) / len(full) * (1 - 1e-9))
+    passing = {path for path, score in scores.items() if score >= least}
+    found = [n for n in full if n.path in passing]
+    around = {n.article for n in found if n.article}
+    if not around:
+        # Containers are numbered from the outside in: the last that holds all is the innermost.
+        around = {max(set(found[0].inside).intersection(*(n.inside for n in found)), default=0)}
+    keep = [n.path in passing or 0 in around or not around.isdisjoint(n.inside) for n in nodes]
+    first = next(k for k, n in enumerate(nodes) if keep[k] and n.text.strip())
+    start = _title_start(nodes, first)
+    return " ".join("".join(n.text if kept or start <= k < first else " " for k, (n, kept) in enumerate(zip(nodes, keep))).split())
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -158,3 +158,16 @@ def test_main_text(spark):
                                    (5, "u", f"<article>{body}</article>", "t")], "page_id long, url string, html string, text string")
     got = {r.page_id: r for r in extract_text(pages).collect()}
     assert [got[k].text for k in (1, 2, 3)] == [""] * 3 and got[5].n_chars == len(want)
+
+
+def test_main_text_keeps_all_parts_of_an_article():
+    long, short = PARAGRAPH * 30, [f"Line {k} is short, but it belongs here as well." for k in range(100)]
+    parts = f"<div><p>{long}</p></div>" + "".join(f"<p>{s}</p>" for s in short)
+    want = " ".join([*long.split(), *short])
+    menu = "<ul>" + "".join(f"<li><a href='/{k}'>Link {k}</a>" for k in range(30)) + "</ul>"
+    assert main_text(f"<body>{menu}<article>{parts}</article></body>") == want
+    assert main_text(f"<body>{menu}<div>{parts}</div></body>") == want
+    lead = "<h1>High water</h1><h2>Mill</h2><p>A lead of one sentence, not long, stands above.</p>"
+    assert main_text(f"<body>{menu}<div>{lead}<div><p>{long}</p></div></div>") == " ".join(
+        f"High water Mill A lead of one sentence, not long, stands above. {long}".split())
+    assert main_text(f"<body>{menu}<h1>High water</h1><div><p>{long}</p></div>") == " ".join(f"High water {long}".split())
