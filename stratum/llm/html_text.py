@@ -6,7 +6,8 @@ with the page's mean, or with those of a short sentence where the mean is higher
 Paths above it hold article text: sentences, unlike menus and link lists. All of it is
 kept, with the headings and short paragraphs of the article or main element around it,
 or of the innermost element around all of it where there is none; adverts, forms
-and comments are not.
+and comments are not. Class names and forms only hint at such parts: a page may be wrapped in
+one, so an element with the article or most of the sentences in it stays.
 """
 
 from __future__ import annotations
@@ -32,13 +33,15 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "sub sup time tt u var wbr".split())
 CONTAINERS = frozenset("article body div html main section td".split())
 #: Elements that are never part of an article.
-DROPPED = frozenset("aside button canvas datalist dialog footer form head iframe menu nav noscript object script select style svg template "
+DROPPED = frozenset("aside button canvas datalist dialog footer head iframe menu nav noscript object script select style svg template "
                     "textarea title".split())
-#: Words in class, id or role that mark such parts.
+#: Words in class, id or role that hint at such parts.
 DROPPED_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
                           "login menu modal nav navbar navigation newsletter notice notices popup promo promoted related replies reply share sharing "
                           "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 HEADER_WORDS = frozenset("banner header masthead topbar".split())
+#: Classes such as no-comments or has-sidebar tell about the page, not about the element.
+ABOUT_PAGE = re.compile(r"(?<![a-z])(?:no|has|with|without)[-_][a-z]+")
 CLOSES = {"p": "p", "li": "li", "tr": "tr", "td": "td", "th": "td", "dt": "dd", "dd": "dt", "option": "option"}
 SENTENCE = 40.0  # characters times punctuation marks of a short sentence
 HEADING = re.compile(r"(?:^|/)h[1-6](?:/|$)")
@@ -46,35 +49,42 @@ LISTED = re.compile(r"(?:^|/)li(?:/|$)")
 
 
 class Text(NamedTuple):
-    """A text node: the tag path, the numbers of the containers around it, and that of the outermost article or main (or 0)."""
+    """A text node: the tag path and, from the outside in, the numbers of the containers around it, of the
+    article and main elements among them, and of the elements that may not belong to an article."""
 
     text: str
     path: str
     inside: tuple[int, ...]
-    article: int
+    articles: tuple[int, ...]
+    doubtful: tuple[int, ...]
 
 
-def _dropped(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in DROPPED or (tag == "header" and not in_article):
+def _hinted(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether the element looks like a part that belongs to no article."""
+    if tag == "form":
         return True
-    if "=" not in attributes:
+    if "=" not in attributes or tag in ("body", "html"):
         return False
-    words = {w for m in HINTS.finditer(attributes) for w in re.findall("[a-z]+", " ".join(filter(None, m.groups())).lower())}
-    return tag not in ("body", "html", "article", "main") and bool(words & DROPPED_WORDS or (not in_article and words & HEADER_WORDS))
+    values = " ".join(v for m in HINTS.finditer(attributes) for v in m.groups() if v).lower()
+    words = set(re.findall("[a-z]+", ABOUT_PAGE.sub(" ", values)))
+    return bool(words & DROPPED_WORDS or (not in_article and words & HEADER_WORDS))
 
 
-def text_nodes(html: str) -> list[Text]:
-    """The page's text outside of dropped elements; block edges appear as spaces."""
+def text_nodes(html: str) -> tuple[list[Text], dict[int, int]]:
+    """The page's text outside of dropped elements, with block edges as spaces; and for each doubtful
+    element that holds no article or main the innermost one around it (or 0)."""
     nodes: list[Text] = []
-    stack: list[tuple[str, int, bool]] = []  # tag, container number, dropped
-    path, inside, article, dropped, at, containers = "", (), 0, False, 0, 0
+    undecided: dict[int, int] = {}
+    stack: list[tuple[str, int, bool, int]] = []  # tag, container number, dropped, number if doubtful
+    path, inside, articles, doubtful, dropped, at, containers, doubts = "", (), (), (), False, 0, 0, 0
 
     def refresh() -> None:
-        nonlocal path, inside, article, dropped
-        path = "/".join(t for t, _, _ in stack if t not in INLINE)
-        inside = tuple(k for _, k, _ in stack if k)
-        article = next((k for t, k, _ in stack if t in ("article", "main")), 0)
-        dropped = any(d for _, _, d in stack)
+        nonlocal path, inside, articles, doubtful, dropped
+        path = "/".join(t for t, *_ in stack if t not in INLINE)
+        inside = tuple(k for _, k, *_ in stack if k)
+        articles = tuple(k for t, k, *_ in stack if t in ("article", "main"))
+        doubtful = tuple(d for *_, d in stack if d)
+        dropped = any(d for _, _, d, _ in stack)
 
     def close(tag: str) -> None:
         for k in range(len(stack) - 1, -1, -1):
@@ -87,7 +97,7 @@ def text_nodes(html: str) -> list[Text]:
         m = TAG.search(html, at)
         text = html[at:m.start() if m else len(html)]
         if text and not dropped:
-            nodes.append(Text(unescape(text), path, inside, article))
+            nodes.append(Text(unescape(text), path, inside, articles, doubtful))
         if not m:
             break
         at = m.end()
@@ -95,7 +105,7 @@ def text_nodes(html: str) -> list[Text]:
         if not tag:
             continue
         if tag not in INLINE and not dropped:
-            nodes.append(Text(" ", path, inside, article))
+            nodes.append(Text(" ", path, inside, articles, doubtful))
         if closing:
             close(tag)
         elif tag in RAW:
@@ -103,14 +113,23 @@ def text_nodes(html: str) -> list[Text]:
             at = end.end() if end else len(html)
         elif tag not in EMPTY:
             if tag in CLOSES:
-                recent = next((t for t, k, _ in reversed(stack) if k or t in ("ul", "ol", "dl", "table", CLOSES[tag])), "")
+                recent = next((t for t, k, *_ in reversed(stack) if k or t in ("ul", "ol", "dl", "table", CLOSES[tag])), "")
                 if recent == CLOSES[tag]:
                     close(recent)
             containers += tag in CONTAINERS
-            in_article = any(t in ("article", "main") for t, _, _ in stack)
-            stack.append((tag, containers if tag in CONTAINERS else 0, _dropped(tag, attributes, in_article)))
+            hinted = _hinted(tag, attributes, bool(articles))
+            if tag in ("article", "main"):
+                # A single comment or advert may be an article element too; it is no reason to keep those around it.
+                if not hinted and not dropped:
+                    for d in doubtful:
+                        undecided.pop(d, None)
+            elif hinted:
+                doubts += 1
+                undecided[doubts] = articles[-1] if articles else 0
+            stack.append((tag, containers if tag in CONTAINERS else 0, tag in DROPPED or (tag == "header" and not articles),
+                          doubts if hinted and tag not in ("article", "main") else 0))
             refresh()
-    return nodes
+    return nodes, undecided
 
 
 def _path_scores(nodes: list[Text]) -> dict[str, float]:
@@ -124,6 +143,29 @@ def _path_scores(nodes: list[Text]) -> dict[str, float]:
     return {path: chars * marks / count**2 for path, (chars, marks, count) in sums.items()}
 
 
+def _without_doubtful(nodes: list[Text], undecided: dict[int, int]) -> list[Text]:
+    """Leave out the ``undecided`` elements, but for those with half or more of the sentences of
+    the page, or of the article around them. Beside an article they would be its comments."""
+    if not undecided:
+        return nodes
+    full = [n for n in nodes if n.text.strip()]
+    # Articles (0: the page) with another article's text inside.
+    split = {a for n in full if n.articles and undecided.keys().isdisjoint(n.doubtful) for a in (0, *n.articles[:-1])}
+    leave = set(undecided)
+    if not split.issuperset(undecided.values()):
+        scores = _path_scores(full)
+        total: dict[int, int] = {}
+        held: dict[int, int] = {}
+        for n in full:
+            if scores[n.path] >= SENTENCE:
+                for a in (0, *n.articles):
+                    total[a] = total.get(a, 0) + len(n.text)
+                for d in n.doubtful:
+                    held[d] = held.get(d, 0) + len(n.text)
+        leave -= {d for d, a in undecided.items() if a not in split and d in held and 2 * held[d] >= total[a]}
+    return [n for n in nodes if leave.isdisjoint(n.doubtful)]
+
+
 def _title_start(nodes: list[Text], first: int) -> int:
     """Where the headings above node ``first`` begin; a list in between separates them from it."""
     start = first
@@ -137,7 +179,7 @@ def _title_start(nodes: list[Text], first: int) -> int:
 
 def main_text(html: str | None) -> str:
     """The article's text: blocks in page order, joined by single spaces; empty if there is none."""
-    nodes = text_nodes(html or "")
+    nodes = _without_doubtful(*text_nodes(html or ""))
     full = [n for n in nodes if n.text.strip()]
     if not full:
         return ""
@@ -145,7 +187,7 @@ def main_text(html: str | None) -> str:
     least = min(SENTENCE, sum(scores[n.path] for n in full) / len(full) * (1 - 1e-9))
     passing = {path for path, score in scores.items() if score >= least}
     found = [n for n in full if n.path in passing]
-    around = {n.article for n in found if n.article}
+    around = {n.articles[0] for n in found if n.articles}
     if not around:
         # Containers are numbered from the outside in: the last that holds all is the innermost.
         around = {max(set(found[0].inside).intersection(*(n.inside for n in found)), default=0)}

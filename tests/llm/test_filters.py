@@ -171,3 +171,15 @@ def test_main_text_keeps_all_parts_of_an_article():
     assert main_text(f"<body>{menu}<div>{lead}<div><p>{long}</p></div></div>") == " ".join(
         f"High water Mill A lead of one sentence, not long, stands above. {long}".split())
     assert main_text(f"<body>{menu}<h1>High water</h1><div><p>{long}</p></div>") == " ".join(f"High water {long}".split())
+
+
+def test_main_text_of_wrapped_pages():
+    want = " ".join((PARAGRAPH * 3).split())
+    body, comments = f"<p>{PARAGRAPH * 3}</p>", f"<div class='comments'><article class='comment'><p>{PARAGRAPH}</p></article></div>"
+    for wrapper in ("div class='content has-sidebar'", "div class='post no-comments'", "div class='page sidebar-left'", "form", "form id=login"):
+        for inner in (body, f"<article>{body}</article>", f"<article>{body}</article>{comments}", f"<div>{body}</div>{comments}"):
+            assert main_text(f"<body><{wrapper}>{inner}</{wrapper.split()[0]}></body>") == want, (wrapper, inner)
+    assert main_text(f"<article>{body}</article><div class='comments'>{f'<p>{PARAGRAPH}</p>' * 9}</div>") == want
+    assert main_text(f"<main><article>{body}</article><div class='comments'>{f'<p>{PARAGRAPH}</p>' * 9}</div></main>") == want
+    assert main_text(f"<main><h1>Mill</h1><form>{body}</form></main>") == f"Mill {want}"
+    assert main_text("<div class='menu'><a href='/'>Home</a></div><form>Name <input></form>") == ""
