@@ -3,7 +3,7 @@
 The lexicon holds words and word stems that labelled toxic documents use and
 others do not. A text's words are matched by Levenshtein automata that run on the
 lexicon's trie for all terms at once, so a term with one wrong, missing or extra
-letter is found as well. Each find is weighed by the text around it: what stands
+letter is found as well, inflected or not. Each find is weighed by the text around it: what stands
 between quotation marks is reported speech and counts apart. Boosted trees
 turn the finds into a score that can only rise with more abuse.
 """
@@ -52,8 +52,12 @@ class Matcher(dict):
 
     States are sets of (trie node, errors so far), made when first reached, so
     matching a word takes one step a letter and most words end after a few.
+    After a misspelt stem any ending may follow if the stem's last letter is right;
+    otherwise every word that begins like the stem would match. ``ENDING`` stands for such an ending.
     """
 
+    ENDING = 2
+
     def __init__(self, terms: Sequence[Term]):
         super().__init__()
         self.children: list[dict[str, int]] = [{}]
@@ -61,6 +65,7 @@ class Matcher(dict):
         self.fuzzy_below: set[int] = set()  # nodes on the way to a term that may be misspelt
         self.stems = {k for k, t in enumerate(terms) if t.stem}
         self.fuzzy = {k for k, t in enumerate(terms) if t.fuzzy}
+        self.fuzzy_stems = self.stems & self.fuzzy
         for k, term in enumerate(terms):
             node = 0
             for letter in term.text:
@@ -95,8 +100,13 @@ class Matcher(dict):
     def _step(self, state: int, letter: str) -> int:
         after: set[tuple[int, int]] = set()
         for node, errors in self.members[state]:
+            if errors == self.ENDING:
+                after.add((node, errors))
+                continue
             if (child := self.children[node].get(letter)) is not None:
                 after.add((child, errors))
+                if errors and self.ends.get(child) in self.fuzzy_stems:
+                    after.add((child, self.ENDING))
             if node and not errors:  # another letter, or one too many
                 after |= {(x, 1) for x in (node, *self.children[node].values()) if x in self.fuzzy_below}
             if self.ends.get(node) in self.stems and not errors:
@@ -183,7 +193,7 @@ def learn_terms(sample: DataFrame) -> list[Term]:
         covered = any((text.startswith(x.text) and x.stem) or (stem and x.text.startswith(text)) for x in terms)
         if not covered and len(terms) < MOST_TERMS:
             weight = math.log((r.toxic + 0.5) / (n[1] + 1)) - math.log((r.other + 0.5) / (n[0] + 1))
-            terms.append(Term(text, stem, weight, not stem and len(text) >= FUZZY_FROM))
+            terms.append(Term(text, stem, weight, len(text) >= FUZZY_FROM))
     return terms
 
 

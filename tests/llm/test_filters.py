@@ -63,6 +63,28 @@ def test_automaton_finds_what_edit_distance_finds():
         assert (matcher[w] is not None) == want, w
 
 
+def test_automaton_finds_misspelt_stems():
+    matcher, rnd = Matcher([Term("villain", False, 1.0, True), Term("grump", True, 1.0, True)]), random.Random(4)
+    words = ["".join(rnd.choices("grumpe", k=rnd.randint(1, 8))) for _ in range(3000)]
+    words += ["grunpy", "grmpiest", "grummpy", "gump", "grum", "grumbling", "grumpy", "rumpy", "grxmpes", "villein", "villeins"]
+    for w in words:
+        bent = any(w[n - 1] == "p" and distance(w[:n - 1], "grum") <= 1 for n in range(1, len(w) + 1)) or distance(w, "grump") <= 1
+        want = (w[0] == "g" and bent) or w == "villein"
+        assert (matcher[w] is not None) == want, w
+        assert not want or matcher[w][1] != w.startswith("grump"), w
+
+
+def test_toxicity_finds_misspellings_of_inflected_terms(spark):
+    rnd = random.Random(6)
+    # "blorgnak" is an invented insult.
+    texts = [f"{prose(rnd)} blorgnak{'s' * (k % 2)} {prose(rnd, n=9)}" if k % 3 == 0 else prose(rnd) for k in range(240)]
+    texts += ["what a blorgnik he is", "those blorgniks again", "what a day it is"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(240)], "doc_id long, toxic int")
+    got = {r.doc_id: r.predicted for r in score_toxicity(docs, labels).collect()}
+    assert [got[240 + k] for k in range(3)] == [1, 1, 0]
+
+
 def test_toxicity_learns_terms_finds_misspellings_and_respects_quotes(spark):
     rnd = random.Random(2)
     # "blorgnak" and words from "zzart" on are invented insults.
