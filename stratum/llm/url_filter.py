@@ -22,8 +22,8 @@ from stratum.session import stable
 RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block"))
 #: Words that mark a URL as advertising, gambling, pharmacy, adult or link spam.
 BAD_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam", "viagra")
-DEPTH = 6  # segments with a level of their own; what follows is one more segment
-SMOOTHING = 5.0  # URLs that the share of the level above counts for
+HOST_SMOOTHING = 1.0  # URLs that the corpus' share counts for in a host; more would allow hosts with a single, bad URL
+SMOOTHING = 5.0  # URLs that the host's share counts for in a template
 REJECT_FROM = 0.5
 
 
@@ -52,34 +52,38 @@ def _shape(path: Column) -> Column:
     """The path's segments with ids and numbers as wildcards."""
     segments = F.filter(F.split(path, "/"), lambda s: s != "")
     variable = r"^[0-9]+(\.[a-z]+)?$|^[0-9a-fA-F-]{16,}$|[0-9]{4,}"
-    marked = F.transform(segments, lambda s: F.when(s.rlike(variable), F.lit("*")).otherwise(s))
-    tail = F.when(F.size(marked) > DEPTH, F.array(F.lit("**"))).otherwise(F.array().cast("array<string>"))
-    return F.concat(F.slice(marked, 1, DEPTH), tail)
+    return F.transform(segments, lambda s: F.when(s.rlike(variable), F.lit("*")).otherwise(s))
 
 
 def path_templates(urls: DataFrame) -> DataFrame:
     """From ``urls`` (host, shape, bad): host, shape, template and bad_share.
 
     At each level the branches below a node are merged when a chi-square
-    statistic finds no difference between their shares of bad URLs.
+    statistic finds no difference between their shares of bad URLs. A node with a single
+    shape, or with only good or only bad URLs, has no such difference further down either.
     """
     tree = stable(urls.groupBy("host", "shape").agg(F.count(F.lit(1)).alias("n"), F.sum("bad").alias("bad"))
-                  .withColumn("template", F.lit("")))
-    depth = tree.agg(F.max(F.size("shape"))).first()[0] or 0
-    for level in range(depth):
-        here = tree.withColumn("segment", F.get("shape", F.lit(level)))
-        branches = here.where("segment is not null").groupBy("host", "template", "segment").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+                  .withColumn("template", F.lit("")).withColumn("level", F.lit(0)))
+    left = F.size("shape") - F.col("level")
+    while not tree.where(left > 0).isEmpty():
+        here = tree.where(left > 0).withColumn("segment", F.get("shape", F.col("level")))
+        branches = (here.groupBy("host", "template", "segment")
+                    .agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"), F.count(F.lit(1)).alias("shapes")))
         share = F.sum("bad") / F.sum("n")
         statistic = (F.sum(F.col("bad") * F.col("bad") / F.col("n")) - F.sum("bad") * share) / F.greatest(share * (1 - share), F.lit(1e-9))
         others = F.count(F.lit(1)) - 1
-        alike = branches.groupBy("host", "template").agg((statistic <= others + 2 * F.sqrt(2 * others)).alias("alike"))
-        segment = F.when(F.col("alike"), F.lit("/*")).otherwise(F.concat(F.lit("/"), "segment"))
-        tree = stable(here.join(alike, ["host", "template"], "left")
-                      .withColumn("template", F.concat("template", F.coalesce(segment, F.lit("")))).select(tree.columns))
+        nodes = branches.groupBy("host", "template").agg(
+            (statistic <= others + 2 * F.sqrt(2 * others)).alias("alike"),
+            ((F.sum("shapes") == 1) | (F.sum("bad") == 0) | (F.sum("bad") == F.sum("n"))).alias("settled"))
+        steps = F.when(F.col("settled"), left).otherwise(1)
+        segments = F.when(F.col("settled") | F.col("alike"), F.repeat(F.lit("/*"), steps)).otherwise(F.concat(F.lit("/"), "segment"))
+        grown = here.join(nodes, ["host", "template"]).select("host", "shape", "n", "bad", F.concat("template", segments).alias("template"),
+                                                             (F.col("level") + steps).alias("level"))
+        tree = stable(grown.union(tree.where(left <= 0)))
     total = tree.agg(F.sum("bad") / F.sum("n")).first()[0] or 0.0
-    smooth = lambda above: (F.sum("bad") + SMOOTHING * above) / (F.sum("n") + SMOOTHING)
-    hosts = tree.groupBy("host").agg(smooth(F.lit(total)).alias("host_share"))
-    shares = (tree.join(hosts, "host").groupBy("host", "template").agg(smooth(F.first("host_share")).alias("bad_share")))
+    smooth = lambda above, weight: (F.sum("bad") + weight * above) / (F.sum("n") + weight)
+    hosts = tree.groupBy("host").agg(smooth(F.lit(total), HOST_SMOOTHING).alias("host_share"))
+    shares = (tree.join(hosts, "host").groupBy("host", "template").agg(smooth(F.first("host_share"), SMOOTHING).alias("bad_share")))
     return tree.join(shares, ["host", "template"]).select("host", "shape", "template", "bad_share")
 
 

@@ -163,6 +163,16 @@ def test_url_rules_and_templates(spark):
     assert judge_urls(pages.limit(0)).collect() == []
 
 
+def test_single_bad_urls_and_deep_branches(spark):
+    urls = [f"http://site{k}.org/news/{k}" for k in range(60)] + ["http://lone.org/casino/1", "http://pair.org/casino", "http://pair.org/x/spam"]
+    deep = [f"http://deep.org/a/b/c/d/e/f/g/{'casino' if k % 2 else 'news'}/x/{k}" for k in range(60)]
+    pages = spark.createDataFrame(list(enumerate(urls + deep)), "page_id long, url string")
+    got = {r.page_id: r for r in judge_urls(pages).collect()}
+    assert [got[k].verdict for k in range(63)] == ["allow"] * 60 + ["block"] * 3
+    assert all(got[63 + k].verdict == ("block" if k % 2 else "allow") for k in range(60))
+    assert got[64].template.endswith("/casino/*/*")
+
+
 PARAGRAPH = "The river rose, slowly at first; then, by noon, it had reached the old mill. Nobody was hurt. "
 
 
