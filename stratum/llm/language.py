@@ -3,8 +3,8 @@
 A text is a vector of the 1- to 3-grams of its letters' UTF-8 bytes, hashed to a
 fixed number of dimensions, damped, weighted by inverse document frequency and
 scaled to length 1. Each language has a few centroids, found by clustering its
-labelled texts, so it may have several styles. The closest centroid by cosine
-decides; a text that is far from all of them is marked as rejected.
+labelled texts, so it may have several styles. A rare script or style whose texts other
+languages would claim gets centroids of its own. The closest centroid by cosine decides; a text that is far from all of them is marked as rejected.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from stratum.llm.words import ALPHANUMERIC, bounded_rows, text_bytes
 SIZE = 2048
 MOST_LABELLED = 1500  # documents of each language that the centroids are learned from
 CENTROIDS = 3
-LEAST_SHARE = 0.15  # of a language's texts, for a centroid
+LEAST_SHARE = 0.15  # of a language's texts, for a centroid that need not be far from other languages
+FURTHER = 0.9  # most that texts of a rarer style may be like another language, as a share of their likeness to each other
 REJECT_BELOW = 0.2  # cosine
 UNKNOWN = "und"
 ROWS = 1000
@@ -74,16 +75,48 @@ class Centroids(NamedTuple):
         return [self.languages[k] for k in best], np.clip(close[np.arange(len(best)), best], 0, 1)
 
 
-def _cluster(x: np.ndarray, k: int) -> np.ndarray:
-    """Centers of ``x`` by cosine. They start from texts at different distances from the mean;
-    those with a small share of the texts in the end are dropped, as they stand for odd
-    texts rather than for the language."""
+def _cluster(x: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Centers of ``x`` by cosine, and the number of each text's center. They start from texts at
+    different distances from the mean."""
     by_distance = np.argsort(x @ x.mean(0), kind="stable")
     centers = x[by_distance[np.linspace(0, len(x) - 1, 2 * k + 1).astype(int)[1::2]]]
     for _ in range(10):
         own = (x @ centers.T).argmax(1)
         centers = _scaled(np.stack([x[own == j].mean(0) if (own == j).any() else centers[j] for j in range(len(centers))]))
-    return centers[np.bincount((x @ centers.T).argmax(1), minlength=len(centers)) >= LEAST_SHARE * len(x)]
+    return centers, (x @ centers.T).argmax(1)
+
+
+def _main_styles(x: np.ndarray) -> np.ndarray:
+    """Centers with a large share of a language's texts."""
+    centers, own = _cluster(x, CENTROIDS)
+    return centers[np.bincount(own, minlength=len(centers)) >= LEAST_SHARE * len(x)]
+
+
+def _rare_styles(x: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Centers of those groups of ``x`` whose texts are clearly more like each other than like any of ``others``.
+    Odd texts and those with a wrong label are not."""
+    centers, own = _cluster(x, CENTROIDS)
+    keep = []
+    for j in range(len(centers)):
+        texts = x[own == j]
+        rest = _scaled(texts.sum(0) - texts)  # each text is compared with the others of its group
+        keep.append(len(texts) > 1 and (texts @ others.T).max(1).mean() <= FURTHER * (texts * rest).sum(1).mean())
+    return centers[np.array(keep, bool)]
+
+
+def _centers(x: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
+    """The centers of each language: of its main styles, then of rarer ones until no more are found
+    among the texts that are closest to another language."""
+    centers = {lang: _main_styles(x[labels == lang]) for lang in sorted(set(labels))}
+    while len(centers) > 1:
+        close = np.stack([(x @ c.T).max(1, initial=-1) for c in centers.values()], 1)
+        wrong = np.array(list(centers), object)[close.argmax(1)] != labels
+        found = {lang: _rare_styles(x[wrong & (labels == lang)], np.vstack([c for other, c in centers.items() if other != lang]))
+                 for lang in set(labels[wrong])}
+        if not any(map(len, found.values())):
+            break
+        centers |= {lang: np.vstack([centers[lang], c]) for lang, c in found.items()}
+    return centers
 
 
 def fit_languages(docs: DataFrame, labels: DataFrame) -> Centroids:
@@ -103,7 +136,7 @@ def fit_languages(docs: DataFrame, labels: DataFrame) -> Centroids:
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1
     model = Centroids([], weights, np.zeros((0, SIZE)))
     x = model.vectors(counts)
-    centers = {lang: _cluster(x[labels_ == lang], CENTROIDS) for lang in sorted(set(labels_))}
+    centers = _centers(x, labels_)
     return Centroids([lang for lang, c in centers.items() for _ in c], weights, np.vstack([model.centers, *centers.values()]))
 
 

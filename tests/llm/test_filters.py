@@ -113,6 +113,16 @@ def test_languages(spark):
     assert {r.lang_pred for r in identify_languages(docs, docs.limit(0)).collect()} == {"und"}
 
 
+def test_language_with_a_rare_second_script(spark):
+    rnd = random.Random(8)
+    # One text in ten of "xa" is written in letters that it partly shares with "xb"; two of "xb" have the wrong label.
+    rows = [(k, prose(rnd, "mnopwvyz" if k % 20 == 0 else "abcdefg", 40), "xa") for k in range(0, 800, 2)]
+    rows += [(k, prose(rnd, "mnopqrs", 40), "xa" if k in (1, 3) else "xb") for k in range(1, 800, 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in identify_languages(docs, docs.where("doc_id < 600").select("doc_id", "lang")).collect()}
+    assert all(got[k] == ("xb" if k % 2 else "xa") for k in range(800))
+
+
 def test_contamination_equals_brute_force(spark, monkeypatch):
     rnd = random.Random(7)
     pool = "red blue green tree house river stone cloud été x1".split()
