@@ -32,12 +32,15 @@ def toxicity(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near-duplicates: the one with the smallest id.
 
-    Of rows that share an id one stays; rows without an id stay, as nothing tells them apart.
+    Different texts that share an id count as different documents; of rows with the same id and
+    text one stays. Rows without an id stay, as nothing tells them apart.
     """
-    groups = similar_groups(docs)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    unique = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return unique.join(others, "doc_id", "left_anti").select(docs.columns).union(docs.where("doc_id is null"))
+    keyed = docs.where("doc_id is not null").withColumn("row_key", F.xxhash64("doc_id", "text"))
+    groups = similar_groups(keyed.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id")
+    first = (keyed.select("row_key", "doc_id").distinct().join(groups.distinct(), "row_key")
+             .groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.row_key"))
+    unique = keyed.dropDuplicates(["row_key"]).join(first, "row_key", "left_semi")
+    return unique.select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -43,3 +43,13 @@ def test_pipeline_keeps_columns_and_drops_copies(spark, table):
     assert docs.groupBy("text").count().where("count > 1").isEmpty()
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, root)
     assert tokens.count() == before and tokens.where("n_tokens = 0").isEmpty()
+
+
+@pytest.mark.skipif(importlib.util.find_spec("corpus_pipeline") is None, reason="run from the repository's top folder")
+def test_different_texts_that_share_an_id_stay(spark):
+    import corpus_pipeline
+
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (2, "q r s t u v"), (2, "other words"), (2, "other words"), (None, "a b c d e f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(map(tuple, corpus_pipeline.near_duplicates(spark, docs, "").collect()), key=str)
+    assert kept == sorted([(1, "a b c d e f"), (2, "q r s t u v"), (2, "other words"), (None, "a b c d e f")], key=str)
