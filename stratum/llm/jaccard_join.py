@@ -187,7 +187,8 @@ class _Join:
 
     def shared_prefixes(self) -> DataFrame:
         """Prefix n-grams of two texts or more: each text's entry beside that of the most typical text."""
-        entries = self.docs.mapInArrow(
+        # Texts without an id are in no class, so they cannot stand for others either.
+        entries = self.docs.where("doc_id is not null").mapInArrow(
             _prefixes(self.gram_words, self.percent, self.spark.sparkContext.broadcast(self.counts)),
             "gram long, set_key long, set_size int, place int")
         by_gram = Window.partitionBy("gram").orderBy("place", "set_size", "set_key")

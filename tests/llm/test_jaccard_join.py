@@ -50,3 +50,9 @@ def test_repeated_missing_ids_and_empty_tables(spark):
     got = sorted(map(tuple, similar_groups(docs).collect()), key=str)
     assert got == sorted([(5, 2, 5), (5, 2, 5), (None, 2, 5), (None, 2, None), (None, 0, None), (5, 1, 4), (4, 1, 4)], key=str)
     assert similar_groups(docs.limit(0)).collect() == []
+
+
+def test_copies_link_without_the_original_id(spark):
+    text = " ".join(f"w{k}" for k in range(100))
+    docs = spark.createDataFrame([(None, text), (1, f"{text} one more"), (2, f"{text} another end")], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in similar_groups(docs).collect()} == {None: None, 1: 1, 2: 1}
