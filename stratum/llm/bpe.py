@@ -13,54 +13,26 @@ each distinct piece once and copies its ids to wherever it occurs.
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 
+from stratum.llm.merges import ADDED, DIGIT, LETTER, SPACE, PairMerges, byte_letters, character_classes, spread
 from stratum.llm.tables import id_and_text
 from stratum.llm.words import bounded_rows, mix, sequence_hashes
 
 WORD_END = "</w>"
-SPACE, LETTER, DIGIT, SIGN, ADDED = range(5)
 SUFFIXES = ("s", "t", "m", "d", "re", "ve", "ll")  # pieces of their own after an apostrophe
-LONG_FRAGMENT = 40
-NEVER = 1 << 30
 TEXT_BYTES = 4 << 20  # encoded at a time
 
 
-def byte_letters() -> list[str]:
-    """The character that stands for each byte in a byte-level vocabulary: printable
-    Latin-1 bytes are themselves, the others follow from U+0100 on."""
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = iter(range(256, 512))
-    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
-
-
-def character_classes() -> np.ndarray:
-    """The class of each code point; surrogates, which no text holds, stand for added tokens."""
-    everything = "".join(map(chr, range(0x110000)))
-    classes = np.full(0x110000, SIGN, np.uint8)
-    for kind, pattern in ((SPACE, "[\t-\r \x85\\p{Z}]+"), (LETTER, "\\p{L}+"), (DIGIT, "\\p{N}+")):
-        for run in regex.finditer(pattern, everything):
-            classes[run.start():run.end()] = kind
-    classes[0xD800:0xE000] = ADDED
-    return classes
-
-
-def _spread(start: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """start[0], start[0]+1, ... (count[0] of them), start[1], ..."""
-    ends = np.cumsum(count)
-    return np.repeat(start - ends + count, count) + np.arange(ends[-1] if len(ends) else 0)
-
-
 class WordBpe:
     """Encoder and decoder of one tokenizer definition."""
 
@@ -74,15 +46,12 @@ class WordBpe:
             self.tokens[k] = token
         self.added = {token: chr(0xD800 + i) for i, token in enumerate(added)}
         self.added_ids = np.array(list(added.values()), np.int64)
-        self.added_pattern = regex.compile("|".join(map(regex.escape, added))) if added else None
+        self.added_pattern = re.compile("|".join(map(re.escape, added))) if added else None
 
         letters = byte_letters()
         self.inner = np.array([vocab[c] for c in letters])
         self.final = np.array([vocab[c + WORD_END] for c in letters])
-        pairs = np.array([vocab[a] << 32 | vocab[b] for a, b in merges] or [-1])
-        self.pairs, first = np.unique(pairs, return_index=True)  # of a repeated merge the first counts
-        self.ranks = first
-        self.merged = np.array([vocab[a + b] for a, b in merges] or [0])
+        self.merges = PairMerges([(vocab[a], vocab[b], k, vocab[a + b]) for k, (a, b) in enumerate(merges)])
         value = {c: b for b, c in enumerate(letters)}
         self.joined = np.zeros((256, 256), bool)
         for token in vocab:
@@ -91,11 +60,6 @@ class WordBpe:
         self.classes = character_classes()
         self.codes = mix(np.arange(1, 0x110001, dtype=np.uint64))
 
-    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pair = left << 32 | right
-        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == pair, self.ranks[at], NEVER)
-
     def _plain(self, text: str | None) -> str:
         """The text as the tokenizer normalises it, with added tokens as one surrogate each."""
         text = text or ""
@@ -132,13 +96,13 @@ class WordBpe:
         count = id_count[which]
         first_char = np.cumsum([0] + [len(p) + 1 for p in plain])
         offsets = np.concatenate([[0], np.cumsum(count)])[np.searchsorted(start, first_char)]
-        return ids[_spread(id_start[which], count)].astype("<u4"), offsets
+        return ids[spread(id_start[which], count)].astype("<u4"), offsets
 
     def _encode_pieces(self, chars: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
         """Ids of distinct pieces, with each piece's first position and number of ids."""
         added = self.classes[chars[start]] == ADDED
         size = np.where(added, 0, end - start)
-        own = chars[_spread(start, size)]
+        own = chars[spread(start, size)]
         data = np.frombuffer(own.tobytes().decode("utf-32-le").encode(), np.uint8)
         width = 1 + (own >= 0x80) + (own >= 0x800) + (own >= 0x10000)
         piece_end = np.concatenate([[0], np.cumsum(width)])[np.cumsum(size)]  # in bytes
@@ -149,89 +113,13 @@ class WordBpe:
         cut[:-1] = ~self.joined[data[:-1], data[1:]]
         cut[closes] = True
         fragment_end = np.flatnonzero(cut) + 1
-        ids, ids_before = self._merge_fragments(symbols, fragment_end)
+        ids, ids_before = self.merges.merge(symbols, fragment_end)
         bounds = ids_before[np.searchsorted(fragment_end, piece_end, "right")]
         first = np.concatenate([[0], bounds[:-1]]) if len(bounds) else bounds
         count = bounds - first
         first[added], count[added] = len(ids) + chars[start[added]].astype(np.int64) - 0xD800, 1
         return np.concatenate([ids, self.added_ids]), first, count
 
-    def _merge_fragments(self, symbols: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merged ids of all fragments in a row, and how many ids come before each fragment."""
-        begin = np.concatenate([[0], end[:-1]]) if len(end) else end
-        length = end - begin
-        out, left = symbols.copy(), length.copy()
-        order = np.argsort(length, kind="stable")
-        short = int(np.searchsorted(length[order], LONG_FRAGMENT, "right"))
-        for at in range(0, short, 20_000):
-            rows = order[at:min(at + 20_000, short)]
-            places = np.arange(length[rows[-1]])
-            inside = places < length[rows, None]
-            table = np.full(inside.shape, -1)
-            table[inside] = symbols[_spread(begin[rows], length[rows])]
-            left[rows] = self._merge_table(table, length[rows])
-            out[_spread(begin[rows], left[rows])] = table[places < left[rows, None]]
-        for row in order[short:]:
-            merged = self._merge_long(symbols[begin[row]:end[row]].tolist())
-            out[begin[row]:begin[row] + len(merged)], left[row] = merged, len(merged)
-        return out[_spread(begin, left)], np.concatenate([[0], np.cumsum(left)])
-
-    def _merge_table(self, table: np.ndarray, left: np.ndarray) -> np.ndarray:
-        """In each row merge the pair of the lowest rank, the leftmost of equals, until none is
-        left. Changes ``table``; returns how many ids each row has in the end."""
-        left = left.copy()
-        if table.shape[1] < 2:
-            return left
-        found = self._rank(table[:, :-1], table[:, 1:])
-        ids, rows = table, np.arange(len(table))
-        while len(rows):
-            place = found.argmin(1)
-            best = found[np.arange(len(found)), place]
-            if not (go := best < NEVER).all():
-                table[rows[~go], :ids.shape[1]] = ids[~go]
-                ids, found, rows, place, best = ids[go], found[go], rows[go], place[go], best[go]
-                if not len(rows):
-                    break
-            n, width = ids.shape
-            stay = np.ones((n, width), bool)
-            each = np.arange(n)
-            ids[each, place] = self.merged[best]
-            stay[each, place + 1] = False
-            ids = ids[stay].reshape(n, width - 1)
-            left[rows] -= 1
-            if width == 2:
-                table[rows, :1] = ids
-                break
-            stay = stay[:, 1:]
-            found = found[stay].reshape(n, width - 2)
-            has = place > 0
-            found[each[has], place[has] - 1] = self._rank(ids[each[has], place[has] - 1], ids[each[has], place[has]])
-            has = place < width - 2
-            found[each[has], place[has]] = self._rank(ids[each[has], place[has]], ids[each[has], place[has] + 1])
-        return left
-
-    def _merge_long(self, ids: list[int]) -> list[int]:
-        """The same for one fragment of any length, with a heap and linked neighbours."""
-        n = len(ids)
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        ranks = dict(zip(self.pairs.tolist(), self.ranks.tolist())) if not hasattr(self, "_by_pair") else self._by_pair
-        self._by_pair = ranks
-        heap = [(r, i) for i in range(n - 1) if (r := ranks.get(ids[i] << 32 | ids[i + 1])) is not None]
-        heapq.heapify(heap)
-        while heap:
-            best, i = heapq.heappop(heap)
-            j = after[i] if ids[i] >= 0 else n
-            if j >= n or ranks.get(ids[i] << 32 | ids[j]) != best:
-                continue  # one of the two has been merged since
-            ids[i], ids[j] = int(self.merged[best]), -1
-            after[i] = after[j]
-            if after[j] < n:
-                before[after[j]] = i
-            for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b < n and (r := ranks.get(ids[a] << 32 | ids[b])) is not None:
-                    heapq.heappush(heap, (r, a))
-        return [k for k in ids if k >= 0]
-
     def encode_column(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Parts of a batch with the ids of their column ``text`` and the rows' offsets in them."""
         for part in bounded_rows(batch, size=TEXT_BYTES):

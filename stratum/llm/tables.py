@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratum.llm.words import bounded_rows
+from stratum.llm.words import bounded_rows, text_parts
 from stratum.operators.ranking import top_k
 from stratum.session import checkpoint_dir
 
@@ -65,3 +65,49 @@ def filter_texts(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> Dat
             yield part.filter(pa.array(keep(part.column("text"))))
 
     return docs.mapInArrow(run, docs.schema)
+
+
+def most_frequent(counts: DataFrame, times: str, most: int) -> DataFrame:
+    """The rows of ``counts`` that occur most often by their column ``times``: at most ``most`` rows.
+
+    A count of rows for each power of the fourth root of two finds the least number of times to ask
+    for, so no rows are sorted. Rows that share that power are taken or left together.
+    """
+    level = F.floor(4 * F.log2(F.greatest(F.col(times), F.lit(1))))
+    taken, least = 0, None
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        taken += row["count"]
+        if taken > most:
+            break
+        least = row["level"]
+    return counts.where(F.lit(False) if least is None else level >= least)
+
+
+def add_rest(rows: DataFrame, values: DataFrame, sums: list[str]) -> DataFrame:
+    """Complete the columns ``sums`` of ``rows`` with what its ``keys`` are worth, each ``times`` over.
+
+    ``rows`` has a distinct number ``row``, and arrays ``keys`` and ``times`` of equal length;
+    ``values`` has one row for each ``key``, with the columns ``sums``. The arrays are left out of
+    the result.
+    """
+    each = (rows.select("row", F.explode(F.arrays_zip("keys", "times")).alias("one"))
+            .select("row", F.col("one.keys").alias("key"), F.col("one.times").alias("times")))
+    more = each.join(values, "key").groupBy("row").agg(*[F.sum(F.col(c) * F.col("times")).alias(f"more_{c}") for c in sums])
+    completed = {c: F.col(c) + F.coalesce(f"more_{c}", F.lit(0)) for c in sums}
+    return rows.drop("keys", "times").join(more, "row", "left").withColumns(completed).drop(*[f"more_{c}" for c in sums])
+
+
+def list_column(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """A column of lists: the first ``counts[0]`` values, the next ``counts[1]`` and so on."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(values))
+
+
+def text_blocks(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.RecordBatch, Iterator[list[str]]]]:
+    """Parts of a batch with their texts; null counts as empty.
+
+    The texts of a part come in one list of about ``size`` bytes. A text that is longer makes a part
+    of its own and comes in several lists of one item, so the work on it needs no more memory.
+    """
+    for part in bounded_rows(batch, size=size):
+        texts = [t or "" for t in part.column("text").to_pylist()]
+        yield part, iter([texts]) if len(texts) > 1 else ([piece] for piece in text_parts(texts[0], size))

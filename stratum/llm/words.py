@@ -9,6 +9,7 @@ apart byte by byte. Words are compared by 64-bit hashes of their bytes.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -78,6 +79,19 @@ def bounded_rows(batch: pa.RecordBatch, column: str = "text", size: int = 8 << 2
         at = end
 
 
+_CUT = re.compile(r"(?<=\S) ")
+
+
+def text_parts(text: str, size: int) -> Iterator[str]:
+    """The text in parts of about ``size`` characters, cut before spaces that follow other characters
+    than white space: words and the tokens of most tokenizers never reach over such a cut."""
+    at = 0
+    while len(text) - at > size and (cut := _CUT.search(text, at + size)):
+        yield text[at:cut.start()]
+        at = cut.start()
+    yield text[at:]
+
+
 _powers: list[np.ndarray] = []
 
 
