@@ -178,4 +178,5 @@ def audit_filters(spark: SparkSession, path: str, labels: DataFrame) -> DataFram
 
 def document_filter_audit(spark: SparkSession, root: str) -> DataFrame:
     """How five quality filters overlap on the documents of each source, in all their orders."""
-    return audit_filters(spark, f"{root}/documents.parquet", spark.read.parquet(f"{root}/labels.parquet"))
+    files = f"{root}/{{documents}}.parquet"  # a stream takes a table that is a single file only by a pattern
+    return audit_filters(spark, files, spark.read.parquet(f"{root}/labels.parquet"))
