@@ -30,7 +30,7 @@ from stratum.llm.words import bounded_rows, mix, sequence_hashes
 
 WORD_END = "</w>"
 SUFFIXES = ("s", "t", "m", "d", "re", "ve", "ll")  # pieces of their own after an apostrophe
-TEXT_BYTES = 4 << 20  # encoded at a time
+TEXT_BYTES = 1 << 20  # encoded at a time
 
 
 class WordBpe:

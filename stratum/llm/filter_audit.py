@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stratum.llm.tables import text_blocks, written
-from stratum.llm.words import SPACED, find_words, row_bounds, text_bytes
+from stratum.llm.words import SPACED, find_words, mix, row_bounds, text_bytes
 from stratum.session import checkpoint_dir
 
 FILTERS = "ABCDE"  # short, repetitive, shouting, symbols, copy
@@ -52,10 +52,12 @@ def failed_filters(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.n
             words = find_words(data, offsets, SPACED, lower=False)
             marks = ((data & 0xC0) != 0x80, _CAPITAL[data], _SYMBOL[data])
             totals += [np.diff(row_bounds(words, n)), *(np.diff(np.concatenate([[0], np.cumsum(m)])[offsets]) for m in marks)]
-            distinct.append(np.unique(np.stack([words.row.astype(np.uint64), words.hash], 1).view("u8,u8").ravel()))
+            own, first = np.unique(words.hash ^ mix(words.row.astype(np.uint64)), return_index=True)
+            distinct.append((own, words.row[first]))
             for digest, text in zip(digests, texts):
                 digest.update(text.encode())
-        n_distinct = np.bincount(np.unique(np.concatenate(distinct))["f0"].astype(np.int64), minlength=n)
+        own, row = map(np.concatenate, zip(*distinct))
+        n_distinct = np.bincount(row[np.unique(own, return_index=True)[1]] if len(distinct) > 1 else row, minlength=n)
         n_words, chars, capitals, symbols = totals
         failed = (SHORT * (n_words < LEAST_WORDS) + REPETITIVE * (100 * n_distinct < LEAST_DISTINCT * n_words)
                   + SHOUTING * (100 * capitals > MOST_CAPITALS * chars) + SYMBOLS * (symbols > 0))

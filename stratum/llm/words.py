@@ -66,7 +66,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def bounded_rows(batch: pa.RecordBatch, column: str = "text", size: int = 8 << 20,
+def bounded_rows(batch: pa.RecordBatch, column: str = "text", size: int = 1 << 20,
                  rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
     """The batch in parts of at most ``rows`` rows and ``size`` bytes of text, or one row if that
     is longer, so that what is worked out for each row and byte stays small."""
