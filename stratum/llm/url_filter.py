@@ -2,8 +2,8 @@
 
 Rules decide first. The other URLs are judged by their host's path templates: the
 segments of a path are followed from the host down, ids and numbers become
-wildcards, and sibling branches that do not differ significantly in their share
-of bad URLs are merged into one. A template is rejected by its share of bad URLs,
+wildcards, and branches that do not differ significantly from their siblings in their
+share of bad URLs are merged into one. A template is rejected by its share of bad URLs,
 smoothed towards its host's and the corpus' share, so rare paths follow their host.
 All counting is done in SQL aggregates over templates, not over single URLs.
 """
@@ -25,6 +25,7 @@ BAD_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam", "viagra"
 HOST_SMOOTHING = 1.0  # URLs that the corpus' share counts for in a host; more would allow hosts with a single, bad URL
 SMOOTHING = 5.0  # URLs that the host's share counts for in a template
 REJECT_FROM = 0.5
+SIGNIFICANT = 4.0  # squared standard deviations that a branch must lie off the rest of its node
 
 
 def url_host(url: Column) -> Column:
@@ -58,9 +59,9 @@ def _shape(path: Column) -> Column:
 def path_templates(urls: DataFrame) -> DataFrame:
     """From ``urls`` (host, shape, bad): host, shape, template and bad_share.
 
-    At each level the branches below a node are merged when a chi-square
-    statistic finds no difference between their shares of bad URLs. A node with a single
-    shape, or with only good or only bad URLs, has no such difference further down either.
+    At each level every branch below a node is compared with the rest of the node. Branches whose share
+    of bad URLs differs significantly from it stay by themselves, the others are merged. A node with a single
+    shape, or with only good or only bad URLs, has no such branches further down either.
     """
     tree = stable(urls.groupBy("host", "shape").agg(F.count(F.lit(1)).alias("n"), F.sum("bad").alias("bad"))
                   .withColumn("template", F.lit("")).withColumn("level", F.lit(0)))
@@ -69,16 +70,19 @@ def path_templates(urls: DataFrame) -> DataFrame:
         here = tree.where(left > 0).withColumn("segment", F.get("shape", F.col("level")))
         branches = (here.groupBy("host", "template", "segment")
                     .agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"), F.count(F.lit(1)).alias("shapes")))
-        share = F.sum("bad") / F.sum("n")
-        statistic = (F.sum(F.col("bad") * F.col("bad") / F.col("n")) - F.sum("bad") * share) / F.greatest(share * (1 - share), F.lit(1e-9))
-        others = F.count(F.lit(1)) - 1
         nodes = branches.groupBy("host", "template").agg(
-            (statistic <= others + 2 * F.sqrt(2 * others)).alias("alike"),
+            F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"), F.count(F.lit(1)).alias("branches"),
             ((F.sum("shapes") == 1) | (F.sum("bad") == 0) | (F.sum("bad") == F.sum("n"))).alias("settled"))
+        n, rest, share = F.col("n"), F.col("all_n") - F.col("n"), F.col("all_bad") / F.col("all_n")
+        apart = F.col("bad") / n - F.try_divide(F.col("all_bad") - F.col("bad"), rest)
+        statistic = F.try_divide(apart * apart * n * rest, F.col("all_n") * share * (1 - share))
+        # The more branches there are, the further one of them lies off by chance.
+        differs = F.coalesce(statistic > SIGNIFICANT + 2 * F.log("branches"), F.lit(False))
+        judged = branches.join(nodes, ["host", "template"]).select("host", "template", "segment", "settled", differs.alias("differs"))
         steps = F.when(F.col("settled"), left).otherwise(1)
-        segments = F.when(F.col("settled") | F.col("alike"), F.repeat(F.lit("/*"), steps)).otherwise(F.concat(F.lit("/"), "segment"))
-        grown = here.join(nodes, ["host", "template"]).select("host", "shape", "n", "bad", F.concat("template", segments).alias("template"),
-                                                             (F.col("level") + steps).alias("level"))
+        segments = F.when(F.col("settled") | ~F.col("differs"), F.repeat(F.lit("/*"), steps)).otherwise(F.concat(F.lit("/"), "segment"))
+        grown = here.join(judged, ["host", "template", "segment"]).select(
+            "host", "shape", "n", "bad", F.concat("template", segments).alias("template"), (F.col("level") + steps).alias("level"))
         tree = stable(grown.union(tree.where(left <= 0)))
     total = tree.agg(F.sum("bad") / F.sum("n")).first()[0] or 0.0
     smooth = lambda above, weight: (F.sum("bad") + weight * above) / (F.sum("n") + weight)
