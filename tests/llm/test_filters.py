@@ -1,7 +1,9 @@
 """Quality, toxicity, language, decontamination, URL and HTML filters on small made-up rows."""
 
+import math
 import random
 import re
+import time
 from collections import Counter
 from hashlib import sha256
 
@@ -10,7 +12,7 @@ from stratum.llm.html_text import extract_text, main_text
 from stratum.llm.language import identify_languages
 from stratum.llm.quality import COUNTS, judge_quality, keep_good
 from stratum.llm.toxicity import Matcher, Term, drop_toxic, score_toxicity
-from stratum.llm.url_filter import judge_urls
+from stratum.llm.url_filter import judge_urls, path_templates
 
 ODD = [None, "", " \n\n", "one", "a b a b a b a b a b a b a b a b a b a b a b a b", "x\ny\nx\nx \n#*$%&|<>", "é ü\tß", "w" * 2_000_000]
 
@@ -225,3 +227,67 @@ def test_main_text_of_wrapped_pages():
     assert main_text(f"<main><article>{body}</article><div class='comments'>{f'<p>{PARAGRAPH}</p>' * 9}</div></main>") == want
     assert main_text(f"<main><h1>Mill</h1><form>{body}</form></main>") == f"Mill {want}"
     assert main_text("<div class='menu'><a href='/'>Home</a></div><form>Name <input></form>") == ""
+
+
+def test_main_text_leaves_out_what_lies_beside_an_article():
+    sentences = "They said, loudly, that it was wrong; nobody, they wrote, should ever have agreed to it. " * 6
+    article = "<article><h1>Title</h1><p>The first sentence, which is short. The second one follows, as it should.</p><p>End.</p></article>"
+    want = "Title The first sentence, which is short. The second one follows, as it should. End."
+    for name in ("commentList", "userComments", "cookieBanner", "disclaimer", "gdpr", "legal", "respond", "responses", "thread"):
+        for page in (f"{article}<div class='{name}'><p>{sentences}</p></div>", f"<div id={name}><p>{sentences}</p></div>{article}"):
+            assert main_text(f"<html><body>{page}</body></html>") == want
+
+
+def test_main_text_of_deeply_nested_pages():
+    for tag in ("div", "article", "span", "form", "x"):
+        started = time.process_time()
+        assert main_text(f"<{tag}>" * 50_000 + "A sentence, at the very bottom." + "</b>" * 10_000) == "A sentence, at the very bottom."
+        assert time.process_time() - started < 5
+
+
+def test_one_bad_branch_among_many_good_ones(spark):
+    urls = [f"http://host.org/section{chr(97 + k // 26)}{chr(97 + k % 26)}/page" for k in range(300)] + [f"http://host.org/casino/page{k}" for k in range(20)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r for r in judge_urls(pages, rules=[]).collect()}
+    assert [k for k in got if got[k].verdict == "block"] and all((got[k].verdict == "block") == (k >= 300) for k in got)
+    assert {got[k].template for k in range(300)} == {"/*/*"}
+
+
+def test_url_templates_equal_a_tree_built_branch_by_branch(spark):
+    rnd = random.Random(3)
+    rows = []
+    for _ in range(600):
+        shape = [rnd.choice("abcdef") for _ in range(rnd.randint(0, 3))]
+        rows.append((rnd.choice(["h", "i"]), shape, int(rnd.random() < (0.9 if shape[:1] == ["a"] or shape[1:2] == ["f"] else 0.1))))
+
+    def grow(members, level, template, out):
+        """``members`` are (shape, bad) below one node."""
+        for shape, _ in members:
+            if len(shape) <= level:
+                out[tuple(shape)] = template
+        members = [m for m in members if len(m[0]) > level]
+        n, bad = len(members), sum(b for _, b in members)
+        if bad in (0, n) or len({tuple(s) for s, _ in members}) == 1:
+            for shape, _ in members:
+                out[tuple(shape)] = template + "/*" * (len(shape) - level)
+            return
+        branches = {s[level] for s, _ in members}
+        merged = []
+        for branch in branches:
+            own = [m for m in members if m[0][level] == branch]
+            k, b = len(own), sum(x for _, x in own)
+            off = 0 if k == n else (b / k - (bad - b) / (n - k)) ** 2 * k * (n - k) / (n * bad / n * (1 - bad / n))
+            if off > 4 + 2 * math.log(len(branches)):
+                grow(own, level + 1, f"{template}/{branch}", out)
+            else:
+                merged += own
+        if merged:
+            grow(merged, level + 1, template + "/*", out)
+
+    want = {}
+    for host in "hi":
+        out = {}
+        grow([(s, b) for h, s, b in rows if h == host], 0, "", out)
+        want |= {(host, shape): template for shape, template in out.items()}
+    urls = spark.createDataFrame(rows, "host string, shape array<string>, bad int")
+    assert {(r.host, tuple(r.shape)): r.template for r in path_templates(urls).collect()} == want
