@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions.calendar import date_key, iso_year, is_weekend
 from stratum.plans import silver as S
+from stratum.session import stable
 from stratum.sinks.tables import Lakehouse
 
 GOLD = "gold"
@@ -109,7 +110,7 @@ def build_fact_orders(fact: DataFrame) -> DataFrame:
 def dim_product_df(spark: SparkSession, raw_root: str) -> DataFrame:
     category = S.silver_category_df(spark, raw_root)
     products = S.clean_products(S.read_raw(spark, raw_root, "raw_products"), category)
-    brands = S.clean_brands(S.read_raw(spark, raw_root, "raw_brands"), category)
+    brands = stable(S.clean_brands(S.read_raw(spark, raw_root, "raw_brands"), category))  # small, too
     return build_dim_product(products, brands, category)
 
 

@@ -18,6 +18,7 @@ from stratum.functions import parsing as P
 from stratum.functions.calendar import day_name, iso_week
 from stratum.functions.text import alnum_code, blank_to_null, clean_id, first_word_upper, null_count
 from stratum.operators.dedup import pick_max
+from stratum.session import stable
 from stratum.sinks.tables import Lakehouse
 from stratum.sources.feeds import ORDER_ITEMS
 from stratum.sources.readers import read_raw
@@ -204,7 +205,8 @@ def order_item_rejects(raw_items: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ clean frames ---
 def silver_category_df(spark: SparkSession, raw_root: str) -> DataFrame:
-    return clean_category(read_raw(spark, raw_root, "raw_category"))
+    """The clean category list, worked out once: it is small, and several joins of most plans need it."""
+    return stable(clean_category(read_raw(spark, raw_root, "raw_category")))
 
 
 def silver_brands_df(spark: SparkSession, raw_root: str) -> DataFrame:

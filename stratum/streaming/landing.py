@@ -16,9 +16,16 @@ LANDED_SCHEMA = StructType(
     + [StructField("src_file", StringType(), True), StructField("landed_at", TimestampNTZType(), True)])
 
 
+HEADER_SCHEMA = StructType(
+    [StructField("order_id", LongType(), True)]
+    + [StructField(c, StringType(), True) for c in ("order_status", "customer_id", "ship_country_code", "currency", "line_count",
+                                                    "order_total", "src_file")]
+    + [StructField("landed_at", TimestampNTZType(), True)])
+
+
 def landing_stream(spark: SparkSession, path: str, *, fmt: str = "parquet",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of landed order lines, files taken oldest first.
+                   max_files_per_trigger: int | None = None, schema: StructType = LANDED_SCHEMA) -> DataFrame:
+    """Stream of landed order lines (or headers, with ``HEADER_SCHEMA``), files taken oldest first.
 
     ``fmt="parquet"`` reads landed-text files that carry ``src_file`` and
     ``landed_at``; ``fmt="csv"`` reads raw CSV files and takes the file path
@@ -35,7 +42,7 @@ def landing_stream(spark: SparkSession, path: str, *, fmt: str = "parquet",
               for c in ORDER_ITEMS.columns],
             F.col("_metadata.file_path").alias("src_file"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"))
-    return reader.schema(LANDED_SCHEMA).format(fmt).load(path)
+    return reader.schema(schema).format(fmt).load(path)
 
 
 def file_order(df: DataFrame) -> list:
