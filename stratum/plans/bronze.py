@@ -10,12 +10,14 @@ shuffle, so a load scales with the number of files.
 from __future__ import annotations
 
 import logging
+from functools import reduce
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.sinks.tables import Lakehouse
-from stratum.sources.feeds import (ALL_FEEDS, BRANDS, CATEGORY, CUSTOMERS, DATE, ORDER_ITEMS,
+from stratum.sources.feeds import (ALL_FEEDS, BRANDS, CATEGORY, CUSTOMERS, DATE, LINEAGE_COLUMNS, ORDER_ITEMS,
                                    PRODUCTS, FeedSpec)
 from stratum.sources.readers import read_csv_feed, read_landed, read_raw
 
@@ -45,13 +47,44 @@ def load_feed(spark: SparkSession, raw_root: str, spec: FeedSpec, lake: Lakehous
 
 
 def load_feed_csv(spark: SparkSession, csv_root: str, spec: FeedSpec, lake: Lakehouse | None = None,
-                  *, glob: str | None = None, preview_rows: int = 5) -> DataFrame:
-    """Load one feed from its CSV files under ``csv_root`` (``glob`` overrides the pattern)."""
+                  *, glob: str | None = None, preview_rows: int = 5, options: dict[str, str] | None = None) -> DataFrame:
+    """Load one feed from its CSV files under ``csv_root`` (``glob`` overrides the pattern, ``options`` go to the CSV reader)."""
     lake = lake or Lakehouse(spark)
-    df = read_csv_feed(spark, f"{csv_root.rstrip('/')}/{glob or spec.glob}", spec)
+    df = read_csv_feed(spark, f"{csv_root.rstrip('/')}/{glob or spec.glob}", spec, options=options)
     return load_bronze(df, spec, lake, preview_rows=preview_rows)
 
 
+# Quotes inside a quoted cell are doubled; a backslash is plain text.
+DOUBLED_QUOTES = {"escape": '"'}
+
+
+def path_below(source_file: F.Column, root: str) -> F.Column:
+    """The part of a file's percent-encoded URI below ``root``, decoded."""
+    folder = f"{urlsplit(root).path.rstrip('/')}/"
+    path = F.url_decode(F.replace(source_file, F.lit("+"), F.lit("%2B")))  # a plus in a path is no space
+    return F.substring(path, F.locate(folder, path) + len(folder), F.length(path))
+
+
+def load_all_csv(spark: SparkSession, csv_root: str, lake: Lakehouse | None = None, *,
+                 globs: dict[str, str] | None = None, preview_rows: int = 5) -> DataFrame:
+    """Load all six feeds from CSV files below ``csv_root`` into their bronze tables, and return
+    the rows of all of them in one frame.
+
+    ``feed`` names the feed's landed table and ``src_file`` the file below the root; columns
+    that a feed does not have are null. ``globs`` replaces the file patterns of feeds by name.
+    """
+    lake = lake or Lakehouse(spark)
+    loaded = []
+    for spec in ALL_FEEDS:
+        table = load_feed_csv(spark, csv_root, spec, lake, glob=(globs or {}).get(spec.name), preview_rows=preview_rows,
+                              options=DOUBLED_QUOTES)
+        loaded.append(table.select(F.lit(spec.landed_table).alias("feed"), path_below(F.col("_source_file"), csv_root).alias("src_file"),
+                                   *spec.columns, *LINEAGE_COLUMNS))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), loaded)
+    columns = dict.fromkeys(c for spec in ALL_FEEDS for c in spec.columns)
+    return rows.select("feed", "src_file", *columns, *LINEAGE_COLUMNS)
+
+
 def bronze_brands(spark: SparkSession, raw_root: str) -> DataFrame:
     return load_feed(spark, raw_root, BRANDS)
 

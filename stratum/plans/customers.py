@@ -9,6 +9,7 @@ from stratum.operators.ranking import value_ranks
 from stratum.plans import gold as G
 from stratum.plans import silver as S
 from stratum.session import stable
+from stratum.sinks.tables import Lakehouse
 from stratum.sources.readers import read_raw
 
 
@@ -221,16 +222,32 @@ def merge_customer_history(history: DataFrame, new_extracts: DataFrame) -> DataF
     return untouched.unionByName(closed).unionByName(replayed)
 
 
-def silver_customers_history(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Versioned customer history (table slv_customers_history): the earliest
-    extract starts the history and every later extract is merged into it."""
-    from stratum.sinks.tables import Lakehouse
+HISTORY_TABLE = "slv_customers_history"
+HISTORY_COLUMNS = ["customer_id", "valid_from", *HISTORY_ATTRS, "valid_to", "is_current"]
 
-    raw = read_raw(spark, raw_root, "raw_customers")
-    first = raw.agg(F.min("src_file")).scalar()
-    history = stable(customer_history(raw.where(F.col("src_file") == first)))
-    history = merge_customer_history(history, raw.where(F.col("src_file") > first))
-    return Lakehouse(spark).publish(history, S.SILVER, "slv_customers_history", merge_schema=False)
+
+def update_customer_history(lake: Lakehouse, raw_customers: DataFrame, feed: str) -> DataFrame:
+    """Merge the extracts that the stored history table has not seen yet, and return the table.
+
+    Every row of the table carries the feed it was built from and the last
+    extract merged, so both change together with the history. A history of
+    another feed is replaced; without newer extracts nothing is written. An extract
+    that arrives under a name before the last one merged is not taken in.
+    """
+    stored = lake.read(S.SILVER, HISTORY_TABLE) if lake.exists(S.SILVER, HISTORY_TABLE) else None
+    seen = stored.where(F.col("feed") == feed).agg(F.max("last_extract")).first()[0] if stored is not None else None
+    new = raw_customers if seen is None else raw_customers.where(F.col("src_file") > seen)
+    last = new.agg(F.max("src_file")).first()[0]
+    if seen is None or last is not None:
+        history = customer_history(new) if seen is None else merge_customer_history(stored.select(*HISTORY_COLUMNS), new)
+        stored = lake.publish(history.select(*HISTORY_COLUMNS, F.lit(feed).alias("feed"), F.lit(last).cast("string").alias("last_extract")),
+                              S.SILVER, HISTORY_TABLE, merge_schema=False)
+    return stored.select(*HISTORY_COLUMNS)
+
+
+def silver_customers_history(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Versioned customer history, kept in its table: each run merges only extracts that came since the last."""
+    return update_customer_history(Lakehouse(spark), read_raw(spark, raw_root, "raw_customers"), raw_root)
 
 
 def currency_mismatches(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:

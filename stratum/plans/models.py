@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,8 +65,10 @@ def segments(fact: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
 
 
 def customer_segments_kmeans(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Behavioural customer segments from a k-means model (k = 5)."""
-    return segments(G.priced_lines_df(spark, raw_root))
+    """Behavioural customer segments from a k-means model (k = 5), with each customer's country
+    (null for buyers whom no customer extract lists)."""
+    customers = G.dim_customer_df(spark, raw_root).select("customer_id", "country_code", "country")
+    return segments(G.priced_lines_df(spark, raw_root)).join(customers, "customer_id", "left")
 
 
 # -------------------------------------------------------------- propensity ---
@@ -96,14 +98,17 @@ PROPENSITY_INPUTS = ["recency_days", "tenure_days", "orders", "orders_90d", "avg
 
 def propensity_pipeline() -> Pipeline:
     return Pipeline(stages=[
-        VectorAssembler(inputCols=PROPENSITY_INPUTS, outputCol="raw_features"),
+        StringIndexer(inputCol="country_code", outputCol="country_no", handleInvalid="keep"),
+        OneHotEncoder(inputCol="country_no", outputCol="country"),
+        VectorAssembler(inputCols=[*PROPENSITY_INPUTS, "country"], outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
 
 
-def propensity(lines: DataFrame, horizon_days: int = 90) -> tuple[DataFrame, float]:
-    """Probability of ordering within ``horizon_days`` after the latest order date.
+def propensity(lines: DataFrame, customers: DataFrame, horizon_days: int = 90) -> tuple[DataFrame, float]:
+    """Probability of ordering within ``horizon_days`` after the latest order date, from
+    the order history and the customer's country (``customers``: customer_id, country_code).
 
     The model trains on customers as of two horizons before the end (labels
     from the following horizon), is checked on the next horizon, whose outcome
@@ -116,20 +121,32 @@ def propensity(lines: DataFrame, horizon_days: int = 90) -> tuple[DataFrame, flo
 
     train_cut, check_cut = end - timedelta(days=2 * horizon_days), end - timedelta(days=horizon_days)
     checkpoint_dir(lines.sparkSession)
-    train = labelled(lines, F.lit(train_cut), horizon_days).checkpoint()
+    countries = stable(customers.select("customer_id", "country_code"))
+
+    def with_country(features: DataFrame) -> DataFrame:
+        return features.join(countries, "customer_id", "left").fillna({"country_code": "Unknown"})
+
+    train = with_country(labelled(lines, F.lit(train_cut), horizon_days)).checkpoint()
     model = propensity_pipeline().fit(train)
-    held_out = model.transform(labelled(lines, F.lit(check_cut), horizon_days))
+    held_out = model.transform(with_country(labelled(lines, F.lit(check_cut), horizon_days)))
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(held_out)
     log.info("repeat-purchase model: held-out area under ROC %.3f", auc)
-    scored = model.transform(history_features(lines, F.lit(end)))
-    out = scored.select("customer_id", *PROPENSITY_INPUTS,
+    scored = model.transform(with_country(history_features(lines, F.lit(end))))
+    out = scored.select("customer_id", "country_code", *PROPENSITY_INPUTS,
                         vector_to_array("probability")[1].alias("probability"))
     return out, auc
 
 
 def repeat_purchase_propensity(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Each buying customer's probability of ordering again within 90 days."""
-    return propensity(S.silver_lines_df(spark, raw_root))[0]
+    """Each buying customer's probability of ordering again within 90 days.
+    Placeholder dates outside the calendar do not count as orders."""
+    return propensity(calendar_lines(spark, raw_root), G.dim_customer_df(spark, raw_root))[0]
+
+
+def calendar_lines(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Clean order lines of days that the calendar holds."""
+    days = S.silver_date_df(spark, raw_root).select(F.col("date").alias("order_date"))
+    return S.silver_lines_df(spark, raw_root).join(F.broadcast(days), "order_date", "left_semi")
 
 
 # ---------------------------------------------------------------- forecast ---

@@ -110,6 +110,14 @@ class Lakehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {self.fmt}.`{path}`")
         return self.spark.table(name)
 
+    def register(self, layer: str, table: str, path: str, columns: list[str], where: str = "true") -> DataFrame:
+        """Name rows of a Parquet folder that a job keeps current; the table shows every later change of the folder."""
+        self.ensure_layer(layer)
+        name = self.name(layer, table)
+        select = ", ".join(f"`{c}`" for c in columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {select} FROM parquet.`{path}` WHERE {where}")
+        return self.spark.table(name)
+
     def _keep_schema(self, df: DataFrame, path: str) -> None:
         """A partitioned write of no rows leaves no file; add one without rows, so the table can be read."""
         try:

@@ -17,14 +17,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stratum.operators.dedup import pick_max
 from stratum.plans import gold as G
-from stratum.plans.silver import LINE_COLUMNS, REJECT_COLUMNS, parse_lines
-from stratum.sources.feeds import ORDER_ITEMS
+from stratum.plans.bronze import BRONZE
+from stratum.plans.silver import LINE_COLUMNS, REJECT_COLUMNS, SILVER, parse_lines
+from stratum.sinks.tables import Lakehouse
+from stratum.sources.feeds import LINEAGE_COLUMNS, ORDER_ITEMS
 from stratum.sources.readers import type_landed
 from stratum.streaming.landing import landing_stream, order_bucket
 from stratum.streaming.state import (before_batch, materialize, placeholders, read_if_exists,
                                      rewrite_partitions, values_of)
 
 KEY = ["order_id", "item_seq"]
+DAILY_COLUMNS = ["order_date", "currency", "orders", "lines", "units", "gross_amount", "discount_amount", "tax_amount",
+                 "total_amount"]
 
 
 @dataclass
@@ -64,6 +68,11 @@ def bronze_stream(spark: SparkSession, run: StreamRun) -> StreamingQuery:
     return run.trigger(writer).start()
 
 
+def bronze_table(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """Publish what ``bronze_stream`` appends as the bronze order-lines table; later batches show up in it."""
+    return Lakehouse(spark).register(BRONZE, ORDER_ITEMS.bronze_table, run.state, [*ORDER_ITEMS.columns, *LINEAGE_COLUMNS])
+
+
 # ------------------------------------------------------------------ dedup ---
 def dedup_stream(spark: SparkSession, run: StreamRun, bucket_size: int = 1_000_000) -> StreamingQuery:
     """Emit each line key once, from the first file that holds it, across the whole stream.
@@ -237,12 +246,17 @@ class OrderLineMerge:
     partitioned by order month. Each batch rewrites only the partitions it
     touches; a version replaces the stored one only if its (landed_at,
     src_file) is later, so replaying a batch changes nothing.
+
+    The first batch publishes the folders as tables ``slv_order_items``,
+    ``slv_order_items_rejects``, ``fact_order_items`` and ``daily_sales``; these
+    show every later merge.
     """
 
     def __init__(self, spark: SparkSession, state: str, dim_product: DataFrame | None = None,
                  *, fact: bool = False, daily: bool = False, bucket_size: int = 1_000_000):
         self.spark, self.state, self.dim_product = spark, state, dim_product
         self.fact, self.daily, self.bucket_size = fact or daily, daily, bucket_size
+        self.published: set[str] = set()
 
     @property
     def silver_path(self) -> str:
@@ -281,6 +295,20 @@ class OrderLineMerge:
         rewrite_partitions(merged, self.silver_path, "order_bucket")
         if self.fact:
             self._merge_fact(merged.join(new.select(*KEY), KEY, "left_semi"), replaced)
+        self._publish()
+
+    def _publish(self) -> None:
+        tables = [(SILVER, "slv_order_items", self.silver_path, LINE_COLUMNS, "reason IS NULL"),
+                  (SILVER, "slv_order_items_rejects", self.silver_path, REJECT_COLUMNS, "reason IS NOT NULL")]
+        if self.fact:
+            tables.append((G.GOLD, "fact_order_items", self.fact_path, G.FACT_COLUMNS, "_live"))
+        if self.daily:
+            tables.append((G.GOLD, "daily_sales", self.daily_path, DAILY_COLUMNS, "_live"))
+        for layer, table, path, columns, rows in tables:
+            # The fact has no folder before the first accepted line.
+            if table not in self.published and read_if_exists(self.spark, path) is not None:
+                Lakehouse(self.spark).register(layer, table, path, list(columns), rows)
+                self.published.add(table)
 
     def _merge_fact(self, touched_now: DataFrame, old_groups: DataFrame | None) -> None:
         spark = self.spark
@@ -341,6 +369,4 @@ class OrderLineMerge:
         return read_if_exists(self.spark, self.fact_path).where(F.col("_live")).select(*G.FACT_COLUMNS)
 
     def daily_table(self) -> DataFrame:
-        cols = ["order_date", "currency", "orders", "lines", "units", "gross_amount", "discount_amount",
-                "tax_amount", "total_amount"]
-        return read_if_exists(self.spark, self.daily_path).where(F.col("_live")).select(*cols)
+        return read_if_exists(self.spark, self.daily_path).where(F.col("_live")).select(*DAILY_COLUMNS)

@@ -99,7 +99,7 @@ def test_segments_one_row_per_buyer_with_valid_segment(spark):
 
 
 def test_propensity_beats_chance_on_held_out_period(spark):
-    out, auc = M.propensity(S.silver_lines_df(spark, data_root("sf0.01")))
+    out, auc = M.propensity(M.calendar_lines(spark, data_root("sf0.01")), G.dim_customer_df(spark, data_root("sf0.01")))
     probs = [r.probability for r in out.collect()]
     assert all(0.0 <= p <= 1.0 for p in probs)
     assert auc > 0.5

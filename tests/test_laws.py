@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stratum.plans import checks, customers, settlement
 from stratum.plans import silver as S
+from stratum.sinks.tables import Lakehouse
 from tests.conftest import data_root
 
 DATASETS = ["sf0.001", "odd"]
@@ -98,3 +99,19 @@ def test_lines_take_the_customer_version_of_their_day(spark):
                          (4L, 1, DATE'2024-05-01', 'B') AS t(order_id, item_seq, order_date, customer_id)""")
     got = {r.order_id: (r.version_match, r.country_code) for r in settlement.with_customer_version(lines, history).collect()}
     assert got == {1: ("first", "DE"), 2: ("valid", "DE"), 3: ("valid", "FR"), 4: ("none", None)}
+
+
+def test_stored_history_takes_in_only_newer_extracts(spark):
+    lake, raw_rows = Lakehouse(spark), raw(spark, "odd", "raw_customers")
+    names = sorted(r.src_file for r in raw_rows.select("src_file").distinct().collect())
+    before_last = raw_rows.where(F.col("src_file") < names[-1])
+    customers.update_customer_history(lake, before_last, "shop")
+    merged = rows_of(customers.update_customer_history(lake, raw_rows, "shop"))
+    assert merged == rows_of(customers.customer_history(raw_rows))
+    # Extracts merged before are not read again, and another feed starts its own history.
+    assert rows_of(customers.update_customer_history(lake, raw_rows.where(F.col("src_file") == names[-1]), "shop")) == merged
+    assert rows_of(customers.update_customer_history(lake, before_last, "other shop")) == rows_of(customers.customer_history(before_last))
+
+
+def rows_of(df):
+    return sorted(map(str, df.collect()))
