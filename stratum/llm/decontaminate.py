@@ -24,11 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stratum.llm.tables import id_and_text
+from stratum.llm.tables import id_and_text, written
 from stratum.llm.words import ALPHANUMERIC, Words, bounded_rows, find_words, row_bounds, text_bytes
 
 WINDOW = 10  # words
-BLOCK_BYTES = 32 << 20  # of benchmark text searched at a time
+BLOCK_BYTES = 16 << 20  # of benchmark text searched at a time
 SAMPLED = 8  # every so many positions are stored
 
 
@@ -98,12 +98,15 @@ class FmIndex:
 
 
 class Passages(NamedTuple):
-    """Windows of benchmark items as rows of word numbers, padded with -1 in front."""
+    """Windows of benchmark items as rows of word numbers, padded with -1 in front, in the order of their rarest words."""
 
     words: np.ndarray  # sorted hashes; number k+1 stands for words[k]
     windows: np.ndarray
-    items: list[list[int]]  # the items that each window belongs to
-    shortest: int
+    sizes: np.ndarray  # words of each window
+    by_rarest: np.ndarray  # windows[by_rarest[w]:by_rarest[w + 1]] have w as their rarest word
+    names: list[str]  # ids of the items
+    owners: np.ndarray  # names[i] for i in owners[owned[k]:owned[k + 1]] hold window k
+    owned: np.ndarray
 
 
 def passages(items: pa.Table, size: int = WINDOW) -> Passages:
@@ -111,16 +114,40 @@ def passages(items: pa.Table, size: int = WINDOW) -> Passages:
     column = items.column("text").combine_chunks()
     found = find_words(*text_bytes(column), ALPHANUMERIC)
     words, number = np.unique(found.hash, return_inverse=True)
-    owners: dict[tuple[int, ...], set[int]] = {}
-    ids = items.column("item_id").to_pylist()
-    for row in range(len(column)):
-        own = (number[found.row == row] + 1).tolist()
-        for k in range(max(1, len(own) - size + 1) if own else 0):
-            owners.setdefault(tuple(own[k:k + size]), set()).add(ids[row])
-    windows = np.full((len(owners), size), -1, np.int64)
-    for line, window in zip(windows, owners):
-        line[size - len(window):] = window
-    return Passages(words, windows, [sorted(map(str, x)) for x in owners.values()], min(map(len, owners), default=size))
+    number = np.append(number + 1, -1).astype(np.int32)  # the last stands for padding
+    bounds = row_bounds(found, len(column))
+    n = np.diff(bounds)
+    count = np.where(n > 0, np.maximum(n - size + 1, 1), 0)
+    item = np.repeat(np.arange(len(column)), count)
+    first = np.repeat(bounds[:-1] - np.cumsum(count) + count, count) + np.arange(len(item))
+    sizes = np.minimum(n[item], size)
+    windows = np.empty((len(item), size), np.int32)
+    for k in range(size):
+        windows[:, k] = number[np.where(k < size - sizes, -1, first + k - size + sizes)]
+    times = np.append(np.bincount(number[:-1], minlength=len(words) + 1), len(number))
+    rarest, least = np.full(len(item), -1), np.full(len(item), len(number) + 1)
+    for word in windows.T:
+        rarer = times[word] < least
+        rarest[rarer], least[rarer] = word[rarer], times[word[rarer]]
+    order = np.lexsort([*windows.T, rarest])
+    windows = windows[order]
+    new = np.flatnonzero(np.concatenate([[True], (windows[1:] != windows[:-1]).any(1)])[:len(windows)])
+    by_rarest = np.searchsorted(rarest[order][new], np.arange(len(words) + 2))
+    return Passages(words, windows[new], sizes[order][new], by_rarest, list(map(str, items.column("item_id").to_pylist())),
+                    item[order], np.append(new, len(windows)))
+
+
+def _candidates(text: np.ndarray, known: Passages) -> np.ndarray:
+    """Numbers of the windows whose words all occur in ``text``, found by their rarest words."""
+    present = np.zeros(len(known.words) + 2, bool)
+    present[text] = True
+    present[0], present[-1] = False, True  # padding is always there
+    used = np.flatnonzero(present[:-1])
+    count = known.by_rarest[used + 1] - known.by_rarest[used]
+    window = np.repeat(known.by_rarest[used] - np.cumsum(count) + count, count) + np.arange(int(count.sum()))
+    for k in range(known.windows.shape[1]):
+        window = window[present[known.windows[window, k]]]
+    return window
 
 
 def _occurrences(found: Words, known: Passages) -> tuple[np.ndarray, np.ndarray]:
@@ -131,7 +158,7 @@ def _occurrences(found: Words, known: Passages) -> tuple[np.ndarray, np.ndarray]
     breaks = np.flatnonzero(np.concatenate([[True], (found.row[1:] != found.row[:-1]) | (number[1:] == 0) | (number[:-1] == 0), [True]])
                             ) if len(number) else np.zeros(1, np.int64)
     start, size = breaks[:-1], np.diff(breaks)
-    keep = (size >= known.shortest) & (number[start] > 0)
+    keep = (size >= known.sizes.min(initial=WINDOW)) & (number[start] > 0)
     start, size = start[keep], size[keep]
     if not len(start):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -140,12 +167,16 @@ def _occurrences(found: Words, known: Passages) -> tuple[np.ndarray, np.ndarray]
     inside = np.ones(len(place), bool)
     inside[slot + size] = False
     place[inside] = np.repeat(start - np.cumsum(size) + size, size) + np.arange(int(size.sum()))
-    index = FmIndex(np.where(inside, number[place], 0))
-    low, high = index.search(known.windows)
+    text = np.where(inside, number[place], 0)
+    window = _candidates(text, known)
+    if not len(window):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    index = FmIndex(text)
+    low, high = index.search(known.windows[window])
     hit = np.flatnonzero(high > low)
     count = (high - low)[hit]
     suffixes = np.repeat(low[hit] - np.cumsum(count) + count, count) + np.arange(int(count.sum()))
-    return place[index.locate(suffixes)], np.repeat(hit, count)
+    return place[index.locate(suffixes)], np.repeat(window[hit], count)
 
 
 def _covered(start: np.ndarray, length: np.ndarray, n: int) -> np.ndarray:
@@ -154,13 +185,15 @@ def _covered(start: np.ndarray, length: np.ndarray, n: int) -> np.ndarray:
     return np.cumsum(change)[:n] > 0
 
 
-def _blocks(benchmark: DataFrame) -> list[Passages]:
-    """The benchmark's windows in blocks of bounded size, each to be searched in one pass over the corpus."""
+def _blocks(benchmark: DataFrame) -> Iterator[tuple[Passages, bool]]:
+    """The benchmark's windows in blocks of bounded size, each to be searched in one pass over the corpus,
+    and whether a block is the last. Only one is in memory at a time."""
     items = benchmark.select(F.col("item_id"), F.coalesce("text", F.lit("")).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = 1 + size // BLOCK_BYTES
     part = F.pmod(F.xxhash64("text"), F.lit(n))
-    return [passages(items.where(part == k).toArrow()) for k in range(n)]
+    for k in range(n):
+        yield passages(items.where(part == k).toArrow()), k == n - 1
 
 
 def _find(column: pa.Array, known: Passages) -> tuple[Words, np.ndarray, list[set[str]]]:
@@ -169,16 +202,16 @@ def _find(column: pa.Array, known: Passages) -> tuple[Words, np.ndarray, list[se
     start, window = _occurrences(found, known)
     items: list[set[str]] = [set() for _ in range(len(column))]
     for row, k in set(zip(found.row[start].tolist(), window.tolist())):
-        items[row].update(known.items[k])
-    return found, _covered(start, (known.windows >= 0).sum(1)[window], len(found.row)), items
+        items[row].update(known.names[i] for i in known.owners[known.owned[k]:known.owned[k + 1]])
+    return found, _covered(start, known.sizes[window], len(found.row)), items
 
 
 def _in_blocks(docs: DataFrame, benchmark: DataFrame, finish: Callable[..., pa.RecordBatch], schema: StructType | str) -> DataFrame:
     """Search each block of the benchmark in turn; ``finish`` makes the result of a part of the corpus
-    from its rows, words, hit words and items. All columns travel in one, so their names never clash."""
+    from its rows, words, hit words and items. All columns travel in one, so their names never clash.
+    What a block finds is written before the next one is sent out, so tasks hold one block at a time."""
     rows = docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"),
                        F.lit(None).cast("binary").alias("hits"), F.lit(None).cast("array<string>").alias("items"))
-    blocks = _blocks(benchmark)
 
     def search(known: Broadcast, last: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,10 +232,12 @@ def _in_blocks(docs: DataFrame, benchmark: DataFrame, finish: Callable[..., pa.R
 
         return run
 
-    for k, known in enumerate(blocks, 1):
-        last = k == len(blocks)
-        rows = rows.mapInArrow(search(docs.sparkSession.sparkContext.broadcast(known), last), schema if last else rows.schema)
-    return rows
+    for block, last in _blocks(benchmark):
+        known = docs.sparkSession.sparkContext.broadcast(block)
+        if last:
+            return rows.mapInArrow(search(known, last), schema)
+        rows = written(rows.mapInArrow(search(known, last), rows.schema), "searched")
+        known.destroy()
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
