@@ -150,7 +150,7 @@ def find_terms(text: str | None, matcher: Matcher) -> Counter:
         part = text[at:end]
         for word in {w for w in set(WORD.findall(part)) if matcher[w]}:
             for m in re.finditer(rf"(?<![^\W_]){word}(?![^\W_])", part):
-                found[*matcher[word], _quoted(part, *m.span())] += 1
+                found[*matcher[word], _quoted(text, at + m.start(), at + m.end())] += 1
         at = end
     return found
 

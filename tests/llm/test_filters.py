@@ -11,7 +11,7 @@ from stratum.llm.decontaminate import cut_passages, find_contamination
 from stratum.llm.html_text import extract_text, main_text
 from stratum.llm.language import identify_languages
 from stratum.llm.quality import COUNTS, judge_quality, keep_good
-from stratum.llm.toxicity import Matcher, Term, drop_toxic, score_toxicity
+from stratum.llm.toxicity import Matcher, Term, drop_toxic, find_terms, score_toxicity
 from stratum.llm.url_filter import judge_urls, path_templates
 
 ODD = [None, "", " \n\n", "one", "a b a b a b a b a b a b a b a b a b a b a b a b", "x\ny\nx\nx \n#*$%&|<>", "é ü\tß", "w" * 2_000_000]
@@ -76,6 +76,14 @@ def test_automaton_finds_misspelt_stems():
         assert not want or matcher[w][1] != w.startswith("grump"), w
 
 
+def test_quotation_marks_count_wherever_a_long_text_is_cut(monkeypatch):
+    matcher = Matcher([Term("blorgnak", False, 1.0, False)])  # an invented insult
+    text = 'They wrote "you are a blorgnak indeed" to us. ' * 30
+    for part in (7, 64, 1 << 20):
+        monkeypatch.setattr("stratum.llm.toxicity.PART", part)
+        assert find_terms(text, matcher) == {(0, False, True): 30}
+
+
 def test_toxicity_finds_misspellings_of_inflected_terms(spark):
     rnd = random.Random(6)
     # "blorgnak" is an invented insult.
