@@ -58,16 +58,18 @@ class Lakehouse:
     """Named tables in layers (databases) with data under a storage root.
 
     ``root`` defaults to the session's ``spark.sql.warehouse.dir``; ``catalog``
-    optionally qualifies names (``catalog.layer.table``).
+    optionally qualifies names (``catalog.layer.table``). ``space`` goes before the
+    names of layers, so that several sets of tables can live in one catalog.
     """
 
     spark: SparkSession
     root: str | None = None
     catalog: str | None = None
     fmt: str = "parquet"
+    space: str = ""
 
     def name(self, layer: str, table: str) -> str:
-        parts = ([self.catalog] if self.catalog else []) + [layer, table]
+        parts = ([self.catalog] if self.catalog else []) + [self.space + layer, table]
         return ".".join(f"`{p}`" for p in parts)
 
     def storage_root(self) -> str:
@@ -81,12 +83,12 @@ class Lakehouse:
         return self.spark.table(self.name(layer, table))
 
     def ensure_layer(self, layer: str) -> None:
-        qualified = ".".join(f"`{p}`" for p in ([self.catalog] if self.catalog else []) + [layer])
+        qualified = ".".join(f"`{p}`" for p in ([self.catalog] if self.catalog else []) + [self.space + layer])
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified}")
 
     def new_version_path(self, layer: str, table: str) -> str:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-        return f"{self.storage_root()}/{layer}/{table}/v{stamp}-{uuid.uuid4().hex[:12]}"
+        return f"{self.storage_root()}/{self.space}{layer}/{table}/v{stamp}-{uuid.uuid4().hex[:12]}"
 
     def publish(self, df: DataFrame, layer: str, table: str, *, merge_schema: bool = True,
                 partition_by: list[str] | tuple[str, ...] = ()) -> DataFrame:
