@@ -63,3 +63,8 @@ def test_amounts_that_do_not_fit_keep_their_line(spark):
     rows = spark.createDataFrame([(1, "12.345"), (2, "99999999999999999999")], "id int, x string")
     got = {r.id: r.m for r in rows.select("id", money(F.col("x").cast("decimal(38,3)")).alias("m")).collect()}
     assert float(got[1]) == 12.35 and got[2] is None
+
+
+def test_orders_are_added_up_without_a_second_shuffle(spark):
+    plan = plan_of(gold.fact_orders_df(spark, data_root("sf0.001")))
+    assert plan.count("Exchange hashpartitioning") == 1
