@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from stratum.functions.parsing import MONEY_TEXT
 from stratum.plans import checks, customers, gold, sales, silver
 from stratum.sinks.tables import Lakehouse
 from stratum.sources.feeds import ORDER_ITEMS
@@ -68,3 +69,12 @@ def test_amounts_that_do_not_fit_keep_their_line(spark):
 def test_orders_are_added_up_without_a_second_shuffle(spark):
     plan = plan_of(gold.fact_orders_df(spark, data_root("sf0.001")))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_each_cell_is_parsed_once(spark):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = plan_of(gold.priced_lines_df(spark, data_root("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert plan.count(MONEY_TEXT) == 1
