@@ -5,7 +5,7 @@ frequent (k-1)-set with the basket's larger frequent items, counts baskets per
 candidate and keeps candidates meeting the minimum. Only sets that are already
 frequent are extended, and only with items that are frequent on their own, so
 the work follows the size of the answer. Each level's occurrences are
-checkpointed; one very large basket is spread over tasks by adaptive skew
+stored; one very large basket is spread over tasks by adaptive skew
 handling of the basket join.
 """
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratum.session import checkpoint_dir
+from stratum.session import stable
 
 
 def item_counts(baskets: DataFrame, basket: str = "basket", item: str = "item") -> DataFrame:
@@ -29,11 +29,10 @@ def frequent_itemsets(baskets: DataFrame, min_count: int, basket: str = "basket"
 
     Returns (items array sorted ascending, size, orders).
     """
-    checkpoint_dir(baskets.sparkSession)
     lines = (baskets.select(F.col(basket).alias("b"), F.col(item).alias("i"))
              .where(F.col("i").isNotNull()).distinct())
     frequent = lines.groupBy("i").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
-    lines = lines.join(frequent.select("i"), "i", "left_semi").checkpoint()
+    lines = stable(lines.join(frequent.select("i"), "i", "left_semi"))
     occ = lines.select("b", F.array("i").alias("items"), F.col("i").alias("last"))
     found = []
     size = 1
@@ -42,12 +41,11 @@ def frequent_itemsets(baskets: DataFrame, min_count: int, basket: str = "basket"
         ext = lines.select("b", F.col("i").alias("nxt"))
         cand = (occ.join(ext, "b").where(F.col("nxt") > F.col("last"))
                 .select("b", F.concat("items", F.array("nxt")).alias("items"), F.col("nxt").alias("last")))
-        counts = (cand.groupBy("items").agg(F.count(F.lit(1)).alias("orders"))
-                  .where(F.col("orders") >= min_count).checkpoint())
+        counts = stable(cand.groupBy("items").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_count))
         if counts.limit(1).count() == 0:
             break
         found.append(counts.withColumn("size", F.lit(size)))
-        occ = cand.join(counts.select("items"), "items", "left_semi").checkpoint()
+        occ = stable(cand.join(counts.select("items"), "items", "left_semi"))
     if not found:
         return lines.sparkSession.createDataFrame([], "items array<string>, size int, orders bigint")
     out = found[0]

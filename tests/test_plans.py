@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions.parsing import MONEY_TEXT
 from stratum.plans import checks, customers, gold, sales, silver
+from stratum.session import stable
 from stratum.sinks.tables import Lakehouse
 from stratum.sources.feeds import ORDER_ITEMS
 from stratum.sources.readers import read_landed
@@ -78,3 +79,11 @@ def test_each_cell_is_parsed_once(spark):
     finally:
         spark.conf.unset("spark.sql.debug.maxToStringFields")
     assert plan.count(MONEY_TEXT) == 1
+
+
+def test_stored_frames_are_small(spark):
+    from pathlib import Path
+
+    rows = stable(spark.range(100_000).select("id", F.lit("the same text in every row").alias("text")))
+    assert rows.count() == 100_000
+    assert sum(Path(f.removeprefix("file:")).stat().st_size for f in (x.replace("///", "/") for x in rows.inputFiles())) < 2_000_000
