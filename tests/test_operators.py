@@ -150,3 +150,13 @@ def test_frequent_itemsets_match_brute_force(spark):
     got = {tuple(r["items"]): r.orders for r in
            frequent_itemsets(spark.createDataFrame(rows, "basket int, item string"), 20).collect()}
     assert got == brute_itemsets(baskets, 20)
+
+
+def test_order_lines_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
+    from stratum.plans import silver
+
+    lines = spark.range(1000).select((F.col("id") % 400).alias("order_id"))
+    monkeypatch.setattr(silver, "LINES_PER_TASK", 20)
+    dealt = silver.deal_by_order(lines, 1000)
+    assert dealt.rdd.getNumPartitions() == 50
+    assert dealt.withColumn("task", F.spark_partition_id()).distinct().count() == 400
