@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 
-from stratum.streaming.fulfilment import complete_orders_stream
+import pandas as pd
+
+from stratum.streaming.fulfilment import HEADER, complete_orders_stream, release_complete
 
 HEADERS = "order_id long, line_count string, landed_at timestamp_ntz, src_file string"
 LINES = "order_id long, item_seq int, landed_at timestamp_ntz, src_file string"
@@ -47,3 +49,25 @@ def test_complete_orders(spark, tmp_path):
             want.add((order, expected, landed, last, max(landed, last)))
     got = [tuple(r) for r in spark.read.parquet(folders["out"]).collect()]
     assert len(got) == len(want) > 100 and set(got) == want
+
+
+class _State:
+    exists = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_closed_orders_take_eight_bytes_of_state_and_stay_closed():
+    def rows(*items):
+        return iter([pd.DataFrame([(*i, pd.Timestamp(2025, 3, day), "f", 0) for *i, day in items],
+                                  columns=["order_id", "item_seq", "expected", "landed_at", "src_file", "state_key"])])
+
+    state = _State()
+    out = pd.concat(release_complete((0,), rows((1, HEADER, 1, 1), (2, HEADER, 0, 1), (3, HEADER, 2, 1), (1, 1, 0, 2), (3, 1, 0, 2)), state))
+    assert out["order_id"].tolist() == [1]
+    assert len(state.get[0]) == 16
+    # Orders 1 and 2 come again; order 3 gets the line it waits for.
+    out = pd.concat(release_complete((0,), rows((1, HEADER, 2, 3), (1, 2, 0, 3), (2, HEADER, 1, 3), (2, 1, 0, 3), (3, 2, 0, 3)), state))
+    assert out["order_id"].tolist() == [3] and out["completed_at"].tolist() == [pd.Timestamp(2025, 3, 3)]
+    assert [len(v) for v in state.get] == [24, 0, 0, 0, 0]
